@@ -247,7 +247,7 @@ def sampled_mean_rating_by_genre(spark, folder):
 def rating_report_csv_roundtrip(spark, folder):
     report = R.gender_disagreements(R.ratings_by_gender(active(spark, folder)))
     path = scratch_path(spark, "gender-disagreements-csv")
-    write_csv(report, path)
+    write_csv(report, path, order=[("diff", True), ("title", True)])
     return read_csv(spark, path, report.schema)
 
 

@@ -22,6 +22,14 @@ from sparktally.sources.sinks import read_csv, write_reports
 
 REPORT_NAMES = ("ratingsByGender", "topFemale", "genderDisagreements",
                 "topRatedByGenre", "mostDiverseByGenre")
+# Row order of each written report, as (column, ascending) pairs.
+REPORT_ORDERS = {
+    "ratingsByGender": [("title", True)],
+    "topFemale": [("rating", False), ("title", True)],
+    "genderDisagreements": [("diff", True), ("title", True)],
+    "topRatedByGenre": [("genre", True), ("rating", False), ("title", True)],
+    "mostDiverseByGenre": [("genre", True), ("devRating", False), ("title", True)],
+}
 
 
 def read_ratings_files(spark: SparkSession, ratings_path: str, users_path: str,
@@ -66,7 +74,7 @@ def movie_rating_reports(spark: SparkSession, ratings_path: str, users_path: str
     tables = read_ratings_files(spark, ratings_path, users_path, movies_path)
     active, reports = rating_reports(tables["ratings"], tables["users"], tables["movies"],
                                      min_ratings, top, div)
-    paths = write_reports(reports, out_dir, shared=active)
+    paths = write_reports(reports, out_dir, shared=active, orders=REPORT_ORDERS)
     counts = None
     for name in REPORT_NAMES:
         written = read_csv(spark, paths[name], reports[name].schema)

@@ -5,8 +5,8 @@
 * ``write_csv``: one CSV file with a header row.  Fields holding a comma, a
   double quote, a line break or outer white space are quoted with inner
   quotes doubled; an empty string is an empty quoted field and null an empty
-  field.  Reports are small (one row per title or genre and title), so they
-  are written by one task into one file, which keeps the header first.
+  field.  Reports are small (one row per title or genre and title), so each
+  is sorted and written by one task into one file, header first.
 * ``read_csv``: reads such files back, telling empty strings from nulls.
 * ``write_reports``: several reports from one shared intermediate, computed
   once.
@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,15 +56,28 @@ def _csv_name(name: str) -> str:
     return name
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one CSV file with a header row; row order is kept."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
+              order: Sequence[tuple[str, bool]] = ()) -> None:
+    """Write one CSV file with a header row.
+
+    ``order`` lists ``(column, ascending)`` pairs giving the order of the
+    data rows; the header is sorted before them.  The file is written by one
+    task, which is meant for reports of bounded size.
+    """
     spark = df.sparkSession
     header = ",".join(_csv_name(f.name) for f in df.schema.fields)
-    body = df.select(F.concat_ws(",", *[
-        _csv_field(F.col(f.name), isinstance(f.dataType, StringType))
-        for f in df.schema.fields]).alias("value"))
-    head = spark.createDataFrame([(header,)], "value string")
-    head.union(body).coalesce(1).write.mode(mode).text(path)
+    line = F.concat_ws(",", *[_csv_field(F.col(f.name), isinstance(f.dataType, StringType))
+                             for f in df.schema.fields])
+    keys = [f"_o{i}" for i in range(len(order))]
+    body = df.select(F.lit(1).alias("_k"),
+                     *[F.col(c).alias(k) for (c, _), k in zip(order, keys)],
+                     line.alias("value"))
+    head = spark.createDataFrame([(0, header)], "_k int, value string")
+    sort = [F.col("_k")] + [F.col(k).asc() if up else F.col(k).desc()
+                            for (_, up), k in zip(order, keys)]
+    (head.unionByName(body, allowMissingColumns=True)
+     .repartition(1).sortWithinPartitions(*sort)
+     .select("value").write.mode(mode).text(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -84,7 +97,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_reports(reports: Mapping[str, DataFrame], out_dir: str,
                   shared: DataFrame | None = None, mode: str = "overwrite",
-                  writer=write_csv) -> dict[str, str]:
+                  orders: Mapping[str, Sequence[tuple[str, bool]]] | None = None
+                  ) -> dict[str, str]:
     """Write several reports that read one shared intermediate.
 
     Separate writes would each recompute the shared rows; persisting them
@@ -96,7 +110,7 @@ def write_reports(reports: Mapping[str, DataFrame], out_dir: str,
     try:
         for name, report in reports.items():
             paths[name] = f"{out_dir.rstrip('/')}/{name}.csv"
-            writer(report, paths[name], mode)
+            write_csv(report, paths[name], mode, (orders or {}).get(name, ()))
     finally:
         if shared is not None:
             shared.unpersist()
