@@ -68,6 +68,12 @@ def active(spark: SparkSession, folder: str, min_ratings: int = MIN_RATINGS) ->
     return R.actively_rated(joined(spark, folder), films(spark, folder), min_ratings)
 
 
+def active_moments(spark: SparkSession, folder: str, user_keys, film_keys,
+                   min_ratings: int = MIN_RATINGS) -> DataFrame:
+    return R.report_moments(ratings(spark, folder), raters(spark, folder), films(spark, folder),
+                            user_keys, film_keys, min_ratings)
+
+
 # --------------------------------------------------------------------------
 # Text
 
@@ -148,40 +154,50 @@ def actively_rated(spark, folder):
     return active(spark, folder)
 
 
+def _by_gender(spark, folder):
+    return R.ratings_by_gender_from_moments(active_moments(spark, folder, ["gender"], ["title"]))
+
+
+def _genre_stats(spark, folder):
+    return R.genre_title_stats_from_moments(active_moments(spark, folder, [], ["title", "genres"]))
+
+
 def ratings_by_gender(spark, folder):
-    return R.ratings_by_gender(active(spark, folder))
+    return _by_gender(spark, folder)
 
 
 def top_female(spark, folder):
-    return R.top_female(R.ratings_by_gender(active(spark, folder)), TOP)
+    return R.top_female(_by_gender(spark, folder), TOP)
 
 
 def gender_disagreements(spark, folder):
-    return R.gender_disagreements(R.ratings_by_gender(active(spark, folder)))
+    return R.gender_disagreements(_by_gender(spark, folder))
 
 
 def genre_title_stats(spark, folder):
-    return R.genre_title_stats(active(spark, folder))
+    return _genre_stats(spark, folder)
 
 
 def top_rated_by_genre(spark, folder):
-    return R.top_rated_by_genre(R.genre_title_stats(active(spark, folder)), TOP)
+    return R.top_rated_by_genre(_genre_stats(spark, folder), TOP)
 
 
 def most_diverse_by_genre(spark, folder):
-    return R.most_diverse_by_genre(R.genre_title_stats(active(spark, folder)), DIV)
+    return R.most_diverse_by_genre(_genre_stats(spark, folder), DIV)
 
 
 def ratings_by_age_group(spark, folder):
-    return R.ratings_by_age_group(active(spark, folder))
+    return R.ratings_by_age_group_from_moments(active_moments(spark, folder, ["age"], ["title"]))
 
 
 def top_rated_by_occupation(spark, folder):
-    return R.top_rated_by_occupation(active(spark, folder), TOP)
+    return R.top_rated_by_occupation_from_moments(
+        active_moments(spark, folder, ["occupation"], ["title"]), TOP)
 
 
 def gender_gap_by_genre(spark, folder):
-    return R.gender_gap_by_genre(active(spark, folder))
+    return R.gender_gap_by_genre_from_moments(
+        active_moments(spark, folder, ["gender"], ["genres"]))
 
 
 def genre_popularity(spark, folder):
@@ -245,7 +261,7 @@ def sampled_mean_rating_by_genre(spark, folder):
 
 
 def rating_report_csv_roundtrip(spark, folder):
-    report = R.gender_disagreements(R.ratings_by_gender(active(spark, folder)))
+    report = R.gender_disagreements(_by_gender(spark, folder))
     path = scratch_path(spark, "gender-disagreements-csv")
     write_csv(report, path, order=[("diff", True), ("title", True)])
     return read_csv(spark, path, report.schema)
@@ -322,8 +338,9 @@ def upsert_latest_ratings(spark, folder):
 
 def ratings_by_gender_current(spark, folder):
     current = _current_ratings(spark, folder)
-    j = R.rating_dims_join(current, raters(spark, folder), films(spark, folder))
-    return R.ratings_by_gender(R.actively_rated(j, films(spark, folder), MIN_RATINGS))
+    return R.ratings_by_gender_from_moments(
+        R.report_moments(current, raters(spark, folder), films(spark, folder),
+                         ["gender"], ["title"], MIN_RATINGS))
 
 
 def ingest_rating_drops(spark, folder):

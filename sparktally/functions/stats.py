@@ -24,6 +24,26 @@ def moments(value: str, prefix: str = "_m") -> list[Column]:
             F.sum(v * v).alias(f"{prefix}_ss")]
 
 
+def merge_moments(prefix: str = "_m") -> list[Column]:
+    """Aggregates that combine partial moments into the moments of the union.
+
+    Moments add up exactly, so rows can be aggregated under a finer key
+    first (before a row-multiplying step such as splitting a list) and
+    merged under the coarser key afterwards with the same result.
+    """
+    return [F.sum(f"{prefix}_{m}").alias(f"{prefix}_{m}") for m in ("n", "s", "ss")]
+
+
+def finish_count_mean_dev(df, names=("numRatings", "rating", "devRating"),
+                          prefix: str = "_m"):
+    """Replace the moment columns by count, mean and population deviation."""
+    n_name, mean_name, dev_name = names
+    out = (df.withColumn(n_name, F.col(f"{prefix}_n"))
+             .withColumn(mean_name, mean_from_moments(prefix))
+             .withColumn(dev_name, pop_stddev_from_moments(prefix)))
+    return drop_moments(out, prefix)
+
+
 def mean_from_moments(prefix: str = "_m") -> Column:
     """Mean as a double: the exact sum divided by the count."""
     return F.col(f"{prefix}_s").cast("double") / F.col(f"{prefix}_n").cast("double")
@@ -48,9 +68,4 @@ def count_mean_dev(grouped, value: str, names=("numRatings", "rating", "devRatin
     ``grouped`` is a ``GroupedData``; ``extra`` adds more aggregates to the
     same single pass.  Rows whose value is null are not counted.
     """
-    n_name, mean_name, dev_name = names
-    out = grouped.agg(*moments(value), *(extra or []))
-    out = (out.withColumn(n_name, F.col("_m_n"))
-              .withColumn(mean_name, mean_from_moments())
-              .withColumn(dev_name, pop_stddev_from_moments()))
-    return drop_moments(out)
+    return finish_count_mean_dev(grouped.agg(*moments(value), *(extra or [])), names)

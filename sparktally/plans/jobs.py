@@ -3,7 +3,8 @@
 ``read_ratings_files`` reads the three headerless ``::`` files with their
 declared schemas.  ``movie_rating_reports`` runs the whole job: join, keep
 actively rated films, and write the five reports as CSV files with headers.
-The actively rated rows feed all five reports and are persisted once.
+Rating moments of the actively rated films feed all five reports and are
+persisted once.
 """
 
 from __future__ import annotations
@@ -46,13 +47,18 @@ def read_ratings_files(spark: SparkSession, ratings_path: str, users_path: str,
 def rating_reports(ratings: DataFrame, users: DataFrame, movies: DataFrame,
                    min_ratings: int = 100, top: int = 10,
                    div: int = 5) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The shared actively rated rows and the five reports built on them."""
+    """The shared rating moments and the five reports built on them.
+
+    The moments (one row per film, title, genre list and gender of the
+    actively rated films) are all the reports need; they are small, so
+    sharing them between the five writes costs little memory at any scale.
+    """
     for name, value in (("min_ratings", min_ratings), ("top", top), ("div", div)):
         R.check_count(name, value)
-    joined = R.rating_dims_join(ratings, users, movies)
-    active = R.actively_rated(joined, movies, min_ratings)
-    by_gender = R.ratings_by_gender(active)
-    stats = R.genre_title_stats(active)
+    shared = R.report_moments(ratings, users, movies, ["gender"], ["title", "genres"],
+                              min_ratings)
+    by_gender = R.ratings_by_gender_from_moments(shared)
+    stats = R.genre_title_stats_from_moments(shared)
     reports = {
         "ratingsByGender": by_gender,
         "topFemale": R.top_female(by_gender, top),
@@ -60,7 +66,7 @@ def rating_reports(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         "topRatedByGenre": R.top_rated_by_genre(stats, top),
         "mostDiverseByGenre": R.most_diverse_by_genre(stats, div),
     }
-    return active, reports
+    return shared, reports
 
 
 def movie_rating_reports(spark: SparkSession, ratings_path: str, users_path: str,
@@ -72,9 +78,9 @@ def movie_rating_reports(spark: SparkSession, ratings_path: str, users_path: str
     rows of each written file, counted by reading the files back.
     """
     tables = read_ratings_files(spark, ratings_path, users_path, movies_path)
-    active, reports = rating_reports(tables["ratings"], tables["users"], tables["movies"],
+    shared, reports = rating_reports(tables["ratings"], tables["users"], tables["movies"],
                                      min_ratings, top, div)
-    paths = write_reports(reports, out_dir, shared=active, orders=REPORT_ORDERS)
+    paths = write_reports(reports, out_dir, shared=shared, orders=REPORT_ORDERS)
     counts = None
     for name in REPORT_NAMES:
         written = read_csv(spark, paths[name], reports[name].schema)

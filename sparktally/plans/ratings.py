@@ -16,7 +16,16 @@ Plan shape, chosen for scale:
   back with a broadcast; the films listing bounds their size, which is checked
   before the hint is given.  A window over the film would instead send a hot
   film's rows to one task.
+* The reports never need the actively rated rows themselves.  They start
+  from rating moments per (film, report keys) (``report_moments``): one
+  map-side-combined pass over the ratings, with the film listing joined to
+  the sums and the activity threshold applied to them, so the fact table is
+  read once, not once for the counts and again for the rows.
 * Reports group by title or by genre and title with partial aggregation.
+  Genre reports aggregate under the film's whole genre list first and split
+  the list only on those aggregates: a list is one value per film, so the
+  split touches one row per (key, list) instead of every rating, and the
+  rows it multiplies are partial sums that merge exactly.
   Means are the exact integer sum over the count; deviations come from exact
   integer moments (see ``functions.stats``), so ties and top-k cuts are the
   same on every run.
@@ -26,16 +35,17 @@ Plan shape, chosen for scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.functions.stats import count_mean_dev, mean_from_moments, moments, \
-    pop_stddev_from_moments
+from sparktally.functions.stats import count_mean_dev, finish_count_mean_dev, \
+    mean_from_moments, merge_moments, moments, pop_stddev_from_moments
 from sparktally.functions.text import pipe_list
 from sparktally.operators.relational import (
     group_count,
     join_dimensions,
-    pivot_wide,
     top_k,
     top_k_per_group,
 )
@@ -116,13 +126,92 @@ def actively_rated(joined: DataFrame, films: DataFrame | None = None,
             .select(*JOINED_COLUMNS, "numRatings"))
 
 
+# --------------------------------------------------------------------------
+# Rating moments: the small aggregates every report is built from
+
+
+
+def rating_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, _m_n, _m_s, _m_ss)``: count, sum and sum of squares of ``rating``.
+
+    Rows with a null rating are not counted.
+    """
+    return rows.groupBy(*keys).agg(*moments("rating"))
+
+
+def report_moments(ratings: DataFrame, raters: DataFrame, films: DataFrame,
+                   user_keys: Sequence[str] = ("gender",),
+                   film_keys: Sequence[str] = ("title", "genres"),
+                   min_ratings: int = 100) -> DataFrame:
+    """Rating moments per (movie_id, film keys, user keys) of actively rated films.
+
+    The same numbers as aggregating the actively rated joined rows, planned
+    for a large fact table:
+
+    * ratings meet the raters (the join that grows with the data) and are
+      summed per (film id, user keys) at once, map-side;
+    * the film listing joins those sums, not the rating rows, so a film
+      listed twice contributes its sums twice, exactly as its joined rows
+      would, and ratings of unknown films drop out;
+    * a film's joined-row count is the sum of its groups' counts, so the
+      activity threshold is a window over the aggregate: a window partition
+      holds one film's few groups, never its rating rows, and a hot film
+      costs no more than any other.
+    """
+    check_count("min_ratings", min_ratings)
+    user_keys, film_keys = list(user_keys), list(film_keys)
+    scored = ratings.select("user_id", "movie_id", "rating").where(F.col("rating").isNotNull())
+    rated = scored.join(raters.select("user_id", *user_keys), "user_id")
+    per_film = rating_moments(rated, ["movie_id", *user_keys])
+    listed = per_film.join(films.select("movie_id", *film_keys), "movie_id")
+    rows = F.sum("_m_n").over(Window.partitionBy("movie_id"))
+    return (listed.withColumn("_rows", rows).where(F.col("_rows") >= min_ratings)
+            .select("movie_id", *film_keys, *user_keys, "_m_n", "_m_s", "_m_ss"))
+
+
+def means_by_label(m: DataFrame, keys: Sequence[str], label: str, labels: Sequence,
+                   names: Sequence[str] | None = None) -> DataFrame:
+    """Mean rating per key for each label in a fixed list, side by side.
+
+    ``m`` holds rating moments; moments whose ``label`` is not in the list
+    are ignored, and a label without ratings gives null.  The mean is the
+    exact sum over the count.
+    """
+    outs = list(names or [str(x) for x in labels])
+    aggs = []
+    for x, name in zip(labels, outs):
+        hit = F.col(label) == F.lit(x)
+        aggs += [F.sum(F.when(hit, F.col("_m_n"))).alias(f"_n_{name}"),
+                 F.sum(F.when(hit, F.col("_m_s"))).alias(f"_s_{name}")]
+    wide = m.groupBy(*keys).agg(*aggs)
+    return wide.select(*keys, *[
+        (F.col(f"_s_{n}").cast("double") / F.col(f"_n_{n}").cast("double")).alias(n)
+        for n in outs])
+
+
+def ratings_by_gender_from_moments(m: DataFrame) -> DataFrame:
+    """``(title, M, F)`` from moments keyed by at least title and gender."""
+    return means_by_label(m, ["title"], "gender", GENDERS)
+
+
+def genre_title_stats_from_moments(m: DataFrame) -> DataFrame:
+    """``(genre, title, numRatings, rating, devRating)`` from moments keyed by title and genres.
+
+    Only the aggregated rows are split into genre pieces; their moments are
+    merged per (genre, title), and a genre listed twice counts twice.
+    """
+    merged = genre_pieces(m.select("title", "genres", "_m_n", "_m_s", "_m_ss")) \
+        .groupBy("genre", "title").agg(*merge_moments())
+    return finish_count_mean_dev(merged)
+
+
 # --------------------------------------------------------------------------
 # The five gender and genre reports
 
 
 def ratings_by_gender(active: DataFrame) -> DataFrame:
     """``(title, M, F)``: mean rating per title from raters labelled exactly M or F."""
-    return pivot_wide(active, "title", "gender", "rating", GENDERS)
+    return ratings_by_gender_from_moments(rating_moments(active, ["title", "gender"]))
 
 
 def top_female(by_gender: DataFrame, top: int = 10) -> DataFrame:
@@ -146,9 +235,12 @@ def gender_disagreements(by_gender: DataFrame, missing: float | None = 0.0) -> D
 
 
 def genre_title_stats(active: DataFrame) -> DataFrame:
-    """``(genre, title, numRatings, rating, devRating)`` per genre piece and title."""
-    pieces = genre_pieces(active.select("title", "genres", "rating"))
-    return count_mean_dev(pieces.groupBy("genre", "title"), "rating")
+    """``(genre, title, numRatings, rating, devRating)`` per genre piece and title.
+
+    Moments are summed per (title, genre list), the lists split, and the
+    moments merged per (genre, title); a genre listed twice counts twice.
+    """
+    return genre_title_stats_from_moments(rating_moments(active, ["title", "genres"]))
 
 
 def top_rated_by_genre(stats: DataFrame, top: int = 10) -> DataFrame:
@@ -169,16 +261,29 @@ def most_diverse_by_genre(stats: DataFrame, div: int = 5) -> DataFrame:
 
 def ratings_by_age_group(active: DataFrame) -> DataFrame:
     """``(title, age_1 .. age_56)``: mean rating per title and age bracket."""
-    return pivot_wide(active, "title", "age", "rating", AGE_BRACKETS,
-                      names=[f"age_{a}" for a in AGE_BRACKETS])
+    return ratings_by_age_group_from_moments(rating_moments(active, ["title", "age"]))
+
+
+def ratings_by_age_group_from_moments(m: DataFrame) -> DataFrame:
+    """``(title, age_1 .. age_56)`` from moments keyed by at least title and age."""
+    return means_by_label(m, ["title"], "age", AGE_BRACKETS,
+                          names=[f"age_{a}" for a in AGE_BRACKETS])
 
 
 def top_rated_by_occupation(active: DataFrame, top: int = 10) -> DataFrame:
     """``(occupation, rank, title, numRatings, rating)``, best ``top`` per occupation."""
+    return top_rated_by_occupation_from_moments(
+        rating_moments(active, ["occupation", "title"]), top)
+
+
+def top_rated_by_occupation_from_moments(m: DataFrame, top: int = 10) -> DataFrame:
+    """Best ``top`` titles per occupation from moments keyed by occupation and title."""
     check_count("top", top)
-    groups = (active.where(F.col("occupation").isNotNull())
+    groups = (m.where(F.col("occupation").isNotNull())
               .groupBy("occupation", "title")
-              .agg(F.count(F.lit(1)).alias("numRatings"), F.avg("rating").alias("rating")))
+              .agg(F.sum("_m_n").alias("numRatings"), F.sum("_m_s").alias("_s"))
+              .withColumn("rating", F.col("_s").cast("double") / F.col("numRatings"))
+              .drop("_s"))
     ranked = top_k_per_group(groups, "occupation", [F.desc("rating"), F.asc("title")], top,
                              rank_col="rank")
     return ranked.select("occupation", F.col("rank").cast("int").alias("rank"), "title",
@@ -186,10 +291,18 @@ def top_rated_by_occupation(active: DataFrame, top: int = 10) -> DataFrame:
 
 
 def gender_gap_by_genre(active: DataFrame) -> DataFrame:
-    """``(genre, M, F, diff)``: mean rating per genre by gender and ``F - M``."""
-    pieces = genre_pieces(active.select("genres", "gender", "rating"))
-    wide = pivot_wide(pieces, "genre", "gender", "rating", GENDERS)
-    return wide.withColumn("diff", F.col("F") - F.col("M"))
+    """``(genre, M, F, diff)``: mean rating per genre by gender and ``F - M``.
+
+    Rows are summed per (genre list, gender) before the lists are split.
+    """
+    return gender_gap_by_genre_from_moments(rating_moments(active, ["genres", "gender"]))
+
+
+def gender_gap_by_genre_from_moments(m: DataFrame) -> DataFrame:
+    """``(genre, M, F, diff)`` from moments keyed by at least genres and gender."""
+    pieces = genre_pieces(m.select("genres", "gender", "_m_n", "_m_s"))
+    return (means_by_label(pieces, ["genre"], "gender", GENDERS)
+            .withColumn("diff", F.col("F") - F.col("M")))
 
 
 # --------------------------------------------------------------------------
@@ -197,13 +310,27 @@ def gender_gap_by_genre(active: DataFrame) -> DataFrame:
 
 
 def genre_popularity(joined: DataFrame) -> DataFrame:
-    """``(genre, numRatings, raters, films, rating)`` per genre piece."""
-    pieces = genre_pieces(joined.select("user_id", "movie_id", "rating", "genres"))
-    return pieces.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("numRatings"),
-        F.countDistinct("user_id").alias("raters"),
-        F.countDistinct("movie_id").alias("films"),
-        F.avg("rating").alias("rating"))
+    """``(genre, numRatings, raters, films, rating)`` per genre piece.
+
+    Rows and rating sums are combined per (genre list, user) and split into
+    genres, then merged per (genre, user): one row per genre and rater,
+    which the final count turns into distinct raters.  Distinct films come
+    the same way from (genre list, film) pairs.  No step holds a genre's
+    rows in one place.
+    """
+    per_user = (joined.groupBy("genres", "user_id")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.col("rating").cast("long")).alias("s")))
+    by_user = (genre_pieces(per_user).groupBy("genre", "user_id")
+               .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+               .groupBy("genre")
+               .agg(F.sum("n").alias("numRatings"), F.count(F.lit(1)).alias("raters"),
+                    F.sum("s").alias("s")))
+    by_film = (genre_pieces(joined.select("genres", "movie_id").distinct())
+               .groupBy("genre").agg(F.countDistinct("movie_id").alias("films")))
+    return by_user.join(by_film, "genre").select(
+        "genre", "numRatings", "raters", "films",
+        (F.col("s").cast("double") / F.col("numRatings")).alias("rating"))
 
 
 def monthly_genre_ratings(joined: DataFrame) -> DataFrame:
@@ -212,8 +339,15 @@ def monthly_genre_ratings(joined: DataFrame) -> DataFrame:
         F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")),
                 "month").alias("month"),
         "genres", "rating")
-    return genre_pieces(dated).groupBy("month", "genre").agg(
-        F.count(F.lit(1)).alias("numRatings"), F.avg("rating").alias("rating"))
+    per_list = dated.groupBy("month", "genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("s"))
+    return (genre_pieces(per_list).groupBy("month", "genre")
+            .agg(F.sum("n").alias("numRatings"), F.sum("s").alias("s"))
+            .select("month", "genre", "numRatings",
+                    (F.col("s").cast("double") / F.col("numRatings")).alias("rating")))
+
+
+STARS = tuple(f"stars_{s}" for s in range(1, 6))
 
 
 def _star_columns(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -224,18 +358,28 @@ def _star_columns(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def rating_histogram_by_genre(joined: DataFrame) -> DataFrame:
-    """``(genre, stars_1 .. stars_5)``: ratings per star value, in-range only."""
-    return _star_columns(genre_pieces(joined.select("genres", "rating")), ["genre"])
+    """``(genre, stars_1 .. stars_5)``: ratings per star value, in-range only.
+
+    Star counts are taken per genre list, then split and summed per genre.
+    """
+    per_list = _star_columns(joined.select("genres", "rating"), ["genres"])
+    return genre_pieces(per_list).groupBy("genre").agg(
+        *[F.sum(c).alias(c) for c in STARS])
 
 
 def release_year_stats(joined: DataFrame) -> DataFrame:
-    """``(year, numRatings, films, rating, devRating)`` by the title's ``(YYYY)`` ending."""
+    """``(year, numRatings, films, rating, devRating)`` by the title's ``(YYYY)`` ending.
+
+    Moments are summed per (film, title) first, so the year is read once
+    per film listing rather than once per rating.
+    """
+    per_film = joined.groupBy("movie_id", "title").agg(*moments("rating"))
     trimmed = F.regexp_replace(F.col("title"), r"^\s+|\s+\z", "")
     year = F.regexp_extract(trimmed, r"\(([0-9]{4})\)\z", 1)
-    dated = joined.select(F.when(year != "", year.cast("int")).alias("year"),
-                          "movie_id", "rating")
-    return count_mean_dev(dated.groupBy("year"), "rating",
-                          extra=[F.countDistinct("movie_id").alias("films")]).select(
+    dated = per_film.withColumn("year", F.when(year != "", year.cast("int")))
+    merged = dated.groupBy("year").agg(*merge_moments(),
+                                       F.countDistinct("movie_id").alias("films"))
+    return finish_count_mean_dev(merged).select(
         "year", "numRatings", "films", "rating", "devRating")
 
 
@@ -245,8 +389,9 @@ def favourite_genre_per_user(joined: DataFrame) -> DataFrame:
     Counts per (user, genre) are map-side combined; each user then has one
     small row per genre, reduced by a minimum over (-count, genre).
     """
-    per_genre = (genre_pieces(joined.select("user_id", "genres"))
-                 .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n")))
+    per_list = joined.groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
+    per_genre = (genre_pieces(per_list)
+                 .groupBy("user_id", "genre").agg(F.sum("n").alias("n")))
     best = per_genre.groupBy("user_id").agg(
         F.sum("n").alias("total"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("genre").alias("genre"))).alias("b"))
@@ -345,14 +490,31 @@ def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> D
 
 
 def approx_rating_quantiles_by_genre(joined: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """``(genre, p50, p90)``: quantile sketches of the ratings of each genre.
-
-    The rank error is at most n / ``accuracy``; sketches merge map-side.
+    """``(genre, p50, p90)``: median and 90th percentile rating of each genre.
+
+    Ratings take few distinct values, so the rows are counted per (genre
+    list, rating), split into genres and summed into a histogram with one
+    row per genre and rating value.  A running count over that histogram
+    finds the values at ranks ``ceil(0.5 n)`` and ``ceil(0.9 n)`` exactly,
+    well inside the error an ``accuracy`` quantile sketch would allow;
+    the work after the first aggregate no longer grows with the ratings.
     """
-    pieces = genre_pieces(joined.select("genres", "rating"))
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return pieces.groupBy("genre").agg(q.alias("q")).select(
-        "genre", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+    if accuracy <= 0:
+        raise ValueError("accuracy must be positive")
+    per_list = joined.groupBy("genres", "rating").agg(F.count(F.lit(1)).alias("n"))
+    hist = genre_pieces(per_list).groupBy("genre", "rating").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("genre").orderBy("rating")
+    cum = hist.select("genre", "rating",
+                      F.sum("n").over(w.rowsBetween(Window.unboundedPreceding,
+                                                    Window.currentRow)).alias("upto"),
+                      F.sum("n").over(Window.partitionBy("genre")).alias("total"))
+
+    def at(q: float) -> Column:
+        rank = F.ceil(F.col("total") * F.lit(q))
+        return F.min(F.when(F.col("upto") >= rank, F.col("rating")))
+
+    return cum.groupBy("genre").agg(at(0.5).cast("int").alias("p50"),
+                                    at(0.9).cast("int").alias("p90"))
 
 
 def sampled_mean_rating_by_genre(joined: DataFrame, fraction: float = 0.01,
