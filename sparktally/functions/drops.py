@@ -37,13 +37,13 @@ def _digit_long(field: Column) -> Column:
     return F.when(field.rlike(_DIGITS), field.try_cast("bigint"))
 
 
-def parsed_columns(line: Column) -> dict[str, Column]:
-    """Typed fields of a line plus the reason it is rejected (null when good).
+# A well-formed line in one match: an optional leading byte-order mark,
+# ASCII white space, four digit fields joined by '::', ASCII white space.
+_WELL_FORMED = (rf"^\uFEFF?{_ASCII_SPACE}*([0-9]+)::([0-9]+)::([0-9]+)::([0-9]+)"
+                rf"{_ASCII_SPACE}*\z")
 
-    A line is good when, after removing a byte-order mark and trimming ASCII
-    white space, it has exactly four fields, each a digit string fitting a
-    signed 64-bit integer, and the third (the rating) lies in 1..5.
-    """
+
+def _detailed(line: Column) -> dict[str, Column]:
     text = clean_line(line)
     parts = fields(text)
     user = _digit_long(F.get(parts, 0))
@@ -55,8 +55,33 @@ def parsed_columns(line: Column) -> dict[str, Column]:
               .when(user.isNull() | movie.isNull() | rating.isNull() | rated_at.isNull(),
                     F.lit("not_integer"))
               .when((rating < 1) | (rating > 5), F.lit("rating_range")))
-    return {"user_id": user, "movie_id": movie,
-            "rating": rating.cast("int"), "rated_at": rated_at, "reason": reason}
+    return {"user_id": user, "movie_id": movie, "rating": rating, "rated_at": rated_at,
+            "reason": reason}
+
+
+def parsed_columns(line: Column) -> dict[str, Column]:
+    """Typed fields of a line plus the reason it is rejected (null when good).
+
+    A line is good when, after removing a byte-order mark and trimming ASCII
+    white space, it has exactly four fields, each a digit string fitting a
+    signed 64-bit integer, and the third (the rating) lies in 1..5.
+
+    Almost every line is good, so one regular expression recognises the
+    good shape and captures the fields; the field-by-field checks that name
+    a reason run only on lines it does not accept.  A filter on the reason
+    therefore costs one match per good line, even where the optimizer
+    repeats the expression in the filter and the projection.
+    """
+    shaped = line.rlike(_WELL_FORMED)
+    fast = [F.regexp_extract(line, _WELL_FORMED, i).try_cast("bigint") for i in range(1, 5)]
+    good = (shaped & fast[0].isNotNull() & fast[1].isNotNull() & fast[3].isNotNull()
+            & fast[2].between(1, 5))
+    slow = _detailed(line)
+    names = ("user_id", "movie_id", "rating", "rated_at")
+    typed = {n: F.when(shaped, f).otherwise(slow[n]) for n, f in zip(names, fast)}
+    typed["rating"] = typed["rating"].cast("int")
+    typed["reason"] = F.when(good, F.lit(None).cast("string")).otherwise(slow["reason"])
+    return typed
 
 
 def lenient_field(parts: Column, index: int, type_name: str,

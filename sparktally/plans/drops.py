@@ -14,6 +14,10 @@ Stateful jobs keep their tables under a folder given by the caller:
   rows twice.
 * ``CurrentRatingsStore`` keeps the latest rating per user and film as
   numbered versions; merging the same drops again gives the same content.
+  A merge touches only the pairs named by the drops: when their key set is
+  small enough to broadcast (checked by counting it), the untouched rows
+  are copied by a map-only anti-join and only the touched rows are
+  reduced, so the stored table is never shuffled.
 """
 
 from __future__ import annotations
@@ -31,8 +35,13 @@ CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source"]
 
 
 def distinct_lines(drops: DataFrame) -> DataFrame:
-    """Each delivered ``(file_name, line_no)`` once."""
-    return drops.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    """Each delivered ``(file_name, line_no)`` once.
+
+    Copies of a line agree in all three columns, so a distinct over them is
+    a hash aggregate with map-side combining (keeping one line per key with
+    ``first`` would need a sort-based aggregate on the text).
+    """
+    return drops.select("file_name", "line_no", "line").distinct()
 
 
 def _checked(drops: DataFrame) -> DataFrame:
@@ -138,41 +147,56 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
     return best.select("user_id", "movie_id", *cols)
 
 
-def _latest_version(spark: SparkSession, path: str, column: str) -> int | None:
-    try:
-        row = spark.read.parquet(path).agg(F.max(column)).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+# Largest number of changed (user, film) keys a merge broadcasts.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 class CurrentRatingsStore:
     """The current rating of every (user, film), kept as numbered versions.
 
-    Each merge writes version ``n + 1`` next to the earlier ones, so a reader
-    of version ``n`` is never disturbed and a failed merge leaves the store
-    as it was.  Reading returns the newest version.
+    Layout under ``path``: ``data/version=<n>`` holds each version and
+    ``versions`` lists the versions whose data was written completely.
+    Each merge writes version ``n + 1`` next to the earlier ones and then
+    records it, so a reader of version ``n`` is never disturbed and a merge
+    that fails before the record leaves the store as it was; a rerun
+    rewrites the unrecorded version.  Reading returns the newest recorded
+    version, found from the small ``versions`` table without scanning data.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str,
+                 max_broadcast_keys: int = MAX_BROADCAST_KEYS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.data_path = f"{self.path}/data"
+        self.versions_path = f"{self.path}/versions"
+        self.max_broadcast_keys = max_broadcast_keys
 
     def version(self) -> int | None:
-        return _latest_version(self.spark, self.path, "version")
+        try:
+            row = self.spark.read.parquet(self.versions_path).agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
 
     def read(self) -> DataFrame:
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"no current-ratings table at {self.path}")
-        return (self.spark.read.parquet(self.path).where(F.col("version") == v)
+        return (self.spark.read.parquet(self.data_path).where(F.col("version") == v)
                 .select(*CURRENT_COLUMNS, "file_name", "line_no"))
 
     def _write(self, df: DataFrame, version: int) -> None:
         (df.select(*CURRENT_COLUMNS, "file_name", "line_no")
          .withColumn("version", F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
+         .partitionBy("version").parquet(self.data_path))
+        (self.spark.createDataFrame([(version,)], "version int")
+         .write.mode("append").parquet(self.versions_path))
 
     def initialise(self, snapshot: DataFrame) -> None:
         """Start the store from a ratings snapshot (one row per user and film)."""
@@ -184,10 +208,22 @@ class CurrentRatingsStore:
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"no current-ratings table at {self.path}")
-        merged = upsert_latest_ratings(self.read(), parsed_drops, keep_lineage=True)
-        self._write(merged, v + 1)
+        self._write(self._merged(self.read(), parsed_drops), v + 1)
         return self.read().select(*CURRENT_COLUMNS)
 
+    def _merged(self, current: DataFrame, parsed_drops: DataFrame) -> DataFrame:
+        keys = ["user_id", "movie_id"]
+        changed = parsed_drops.select(*keys).distinct()
+        if not _fits(changed, self.max_broadcast_keys):
+            # Too many changed pairs to broadcast: one shuffled reduction
+            # over the whole table, still combined map-side.
+            return upsert_latest_ratings(current, parsed_drops, keep_lineage=True)
+        changed = F.broadcast(changed)
+        untouched = current.join(changed, keys, "left_anti")
+        touched = current.join(changed, keys, "left_semi")
+        updated = upsert_latest_ratings(touched, parsed_drops, keep_lineage=True)
+        return untouched.unionByName(updated)
+
 
 def _empty_parsed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "file_name string, line_no bigint, user_id bigint, "

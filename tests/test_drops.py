@@ -115,3 +115,44 @@ def test_delta_load_appends_each_file_once(spark, scratch):
     assert [r.user_id for r in load.load(more).collect()] == [13]
     assert load.ratings().where(F.col("user_id") == 13).count() == 1
     assert load.ratings().count() == 5
+
+
+def test_store_merge_paths_agree(spark, scratch):
+    # The broadcast merge (few changed pairs) and the shuffled one (bound 0)
+    # must give the same table, including a pair repeated in the snapshot.
+    snapshot = spark.createDataFrame(
+        [(1, 1, 3, 100), (1, 1, 4, 100), (2, 2, 4, 200), (9, 9, 1, None), (11, 21, 2, 10)],
+        "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    parsed = D.parse_rating_drops(_drops(spark))
+    results = []
+    for bound, folder in ((D.MAX_BROADCAST_KEYS, "/wide"), (0, "/narrow")):
+        store = D.CurrentRatingsStore(spark, scratch + folder, max_broadcast_keys=bound)
+        store.initialise(snapshot)
+        results.append(sorted(tuple(r) for r in store.merge(parsed).collect()))
+    assert results[0] == results[1]
+    assert (1, 1, 4, 100, "snapshot") in results[0]
+
+
+def test_fast_parse_agrees_with_field_checks(spark):
+    # Made-up lines around the edges of the well-formed shape: marks, white
+    # space, overflow, non-ASCII digits, signs, empty and extra fields.
+    from sparktally.functions import drops as FD
+
+    lines = [line for _, _, line in LINES] + [
+        "﻿ 1::2::3::4 ", " ﻿1::2::3::4", "1::2::3::4\n", "\x0b1::2::3::4\x0c",
+        "9223372036854775807::1::5::1", "9223372036854775808::1::5::1",
+        "1::9223372036854775808::5::1", "1::2::3::9223372036854775808",
+        "1::2::00005::1", "1::2::99999999999999999999::1", "+1::2::3::4", "-1::2::3::4",
+        "١::2::3::4", "1::2::3::", "::1::2::3::4", "1::2::3::4::", "1 ::2::3::4",
+        "1::2 ::3::4", "1::2::3::4 x", "1:::2::3::4", "0::0::1::0", None]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    fast = FD.parsed_columns(F.col("line"))
+    slow = FD._detailed(F.col("line"))
+    names = ["user_id", "movie_id", "rating", "rated_at", "reason"]
+    got = df.select(*[fast[n].alias(n) for n in names],
+                    *[slow[n].alias("s_" + n) for n in names]).collect()
+    for row in got:
+        assert row.reason == row.s_reason, row
+        if row.reason is None:
+            assert (row.user_id, row.movie_id, row.rating, row.rated_at) == (
+                row.s_user_id, row.s_movie_id, row.s_rating, row.s_rated_at), row
