@@ -69,6 +69,16 @@ def word_count_split(lines: DataFrame, col: str = "line") -> DataFrame:
     return group_count(tokenize_split(lines.select(col), col), "word")
 
 
+def word_count_sorted(lines: DataFrame, col: str = "line", stop: bool = False) -> DataFrame:
+    """``(word, count)`` in code-point order of the word (a range-partitioned sort).
+
+    Letter tokens by default; ``stop=True`` counts standard tokens without
+    English stop words.
+    """
+    counts = word_count_stop(lines, col) if stop else word_count(lines, col)
+    return counts.orderBy("word")
+
+
 def sorted_word_counts(lines: DataFrame, col: str = "line", stop: bool = False) -> DataFrame:
     """``(position, word, count)`` in code-point order of the word, 1..n.
 

@@ -134,3 +134,12 @@ def test_merged_partials_equal_the_whole_count(spark):
     bad = spark.createDataFrame([(None, 5), ("one", None)], "word string, count bigint")
     merged = {tuple(r) for r in W.merge_word_count_partials(partials.unionByName(bad)).collect()}
     assert merged == {tuple(r) for r in W.word_count(df).collect()}
+
+
+def test_word_count_sorted_orders_letter_or_standard_counts(spark):
+    # Made-up lines; "the" is a stop word, "500" only a standard token.
+    df = spark.createDataFrame([("The cat and the dog, 500 dogs",)], "line string").repartition(2)
+    letters = [tuple(r) for r in W.word_count_sorted(df).collect()]
+    assert letters == [("and", 1), ("cat", 1), ("dog", 1), ("dogs", 1), ("the", 2)]
+    standard = [tuple(r) for r in W.word_count_sorted(df, stop=True).collect()]
+    assert standard == [("500", 1), ("cat", 1), ("dog", 1), ("dogs", 1)]
