@@ -67,23 +67,38 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 def rating_quality_report(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """``(check, rows)``: how many rating rows each quality check finds.
 
-    One aggregation computes every check; the two distinct counts (whole
-    rows, and user and film pairs) run as exact distinct aggregates in the
-    same plan.
+    Rows are first counted per distinct row (all four columns), then per
+    (user, film) pair; both steps combine map-side, so repeated rows and a
+    hot user or film shrink before any shuffle.  The per-row checks depend
+    only on the row's values and are summed with the counts; the unknown
+    user and film checks join the pairs, not the rows, to the dimension
+    keys.  Distinct rows and pairs are the group counts of the two steps,
+    with no row-multiplying distinct aggregate.
     """
-    flagged = _with_known_flags(ratings, raters, films)
-    r = F.col("rating")
+    r, n = F.col("rating"), F.col("n")
+    rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        F.sum(n).alias("n"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(r.isNull(), n)).alias("null_rating"),
+        F.sum(F.when(r.isNotNull() & ~r.between(1, 5), n)).alias("rating_out_of_range"),
+        F.sum(F.when(F.col("rated_at").isNull(), n)).alias("null_rated_at"))
+    users = raters.select("user_id").distinct().withColumn("_known_user", F.lit(True))
+    titles = films.select("movie_id").distinct().withColumn("_known_film", F.lit(True))
+    flagged = pairs.join(titles, "movie_id", "left").join(users, "user_id", "left")
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
     counts = flagged.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(r.isNull(), 1)).alias("null_rating"),
-        F.count(F.when(r.isNotNull() & ~r.between(1, 5), 1)).alias("rating_out_of_range"),
-        F.count(F.when(F.col("rated_at").isNull(), 1)).alias("null_rated_at"),
-        F.count(F.when(F.col("unknown_user"), 1)).alias("unknown_user"),
-        F.count(F.when(F.col("unknown_film"), 1)).alias("unknown_film"),
-        F.countDistinct(F.struct(*RATING_COLUMNS)).alias("_distinct_rows"),
-        F.countDistinct(F.struct("user_id", "movie_id")).alias("_distinct_pairs"))
-    counts = (counts.withColumn("repeated_row", F.col("total") - F.col("_distinct_rows"))
-                    .withColumn("re_rated", F.col("total") - F.col("_distinct_pairs")))
+        total(n).alias("total"),
+        total("null_rating").alias("null_rating"),
+        total("rating_out_of_range").alias("rating_out_of_range"),
+        total("null_rated_at").alias("null_rated_at"),
+        total(F.when(F.col("_known_user").isNull(), n)).alias("unknown_user"),
+        total(F.when(F.col("_known_film").isNull(), n)).alias("unknown_film"),
+        (total(n) - total("distinct_rows")).alias("repeated_row"),
+        (total(n) - F.count(F.lit(1))).alias("re_rated"))
     stack = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
     return counts.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, rows)")
 
