@@ -12,6 +12,7 @@ from sparktally.operators.relational import (
     group_count,
     group_stats,
     group_sum,
+    has_at_most,
     join_dimensions,
     pivot_wide,
     sort_rows,
@@ -42,6 +43,7 @@ __all__ = [
     "group_count",
     "group_stats",
     "group_sum",
+    "has_at_most",
     "join_dimensions",
     "pivot_wide",
     "sort_rows",

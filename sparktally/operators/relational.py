@@ -137,6 +137,15 @@ def pivot_wide(df: DataFrame, keys: str | Sequence[str], label: str, value: Colu
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a side before
+    broadcasting it costs little even when the side turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 # --------------------------------------------------------------------------
 # Windows, sorts and top-k
 

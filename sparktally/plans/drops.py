@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sparktally.functions.drops import file_day_start, fields, lenient_field, \
     parsed_columns, strip_bom
+from sparktally.operators.relational import has_at_most
 
 PARSED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
@@ -151,11 +152,6 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def _fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 class CurrentRatingsStore:
     """The current rating of every (user, film), kept as numbered versions.
 
@@ -214,7 +210,7 @@ class CurrentRatingsStore:
     def _merged(self, current: DataFrame, parsed_drops: DataFrame) -> DataFrame:
         keys = ["user_id", "movie_id"]
         changed = parsed_drops.select(*keys).distinct()
-        if not _fits(changed, self.max_broadcast_keys):
+        if not has_at_most(changed, self.max_broadcast_keys):
             # Too many changed pairs to broadcast: one shuffled reduction
             # over the whole table, still combined map-side.
             return upsert_latest_ratings(current, parsed_drops, keep_lineage=True)

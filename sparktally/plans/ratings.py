@@ -45,6 +45,7 @@ from sparktally.functions.stats import count_mean_dev, finish_count_mean_dev, \
 from sparktally.functions.text import pipe_list
 from sparktally.operators.relational import (
     group_count,
+    has_at_most,
     join_dimensions,
     top_k,
     top_k_per_group,
@@ -69,8 +70,8 @@ def check_count(name: str, value) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` is small enough to bound a broadcast side."""
+    return has_at_most(df, max_rows)
 
 
 def _maybe_broadcast(side: DataFrame, bounded: bool) -> DataFrame:

@@ -63,3 +63,30 @@ def test_per_film_counts_are_broadcast_back(spark, sf001):
     plan = _formatted(catalog.actively_rated(spark, sf001))
     assert plan.count("BroadcastHashJoin") >= 1
     assert "Window" not in re.sub(r"WindowGroupLimit", "", plan)
+
+
+@pytest.mark.parametrize("name", ["ratings_by_gender", "genre_title_stats", "top_rated_by_genre",
+                                  "ratings_by_age_group", "gender_gap_by_genre"])
+def test_reports_read_the_ratings_once(spark, sf001, name):
+    plan = _formatted(getattr(catalog, name)(spark, sf001))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*movie_ratings\.parquet\]", plan)
+    assert len(scans) == 1, name
+
+
+@pytest.mark.parametrize("name", ["genre_title_stats", "genre_popularity",
+                                  "rating_histogram_by_genre", "monthly_genre_ratings",
+                                  "favourite_genre_per_user"])
+def test_genre_lists_are_split_after_aggregating(spark, sf001, name):
+    plan = _plan(getattr(catalog, name)(spark, sf001))
+    # The executed plan prints top-down: a split above an aggregate runs on its output.
+    assert plan.index("Generate") < plan.rindex("HashAggregate"), name
+
+
+@pytest.mark.parametrize("name", ["genre_popularity", "rating_quality_report"])
+def test_no_row_multiplying_distinct(spark, sf001, name):
+    assert "Expand" not in _plan(getattr(catalog, name)(spark, sf001))
+
+
+def test_drop_lines_are_deduplicated_by_hash(spark, sf001):
+    plan = _plan(catalog.parse_rating_drops(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
