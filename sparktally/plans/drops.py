@@ -148,6 +148,34 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
     return best.select("user_id", "movie_id", *cols)
 
 
+def latest_snapshot_ratings(snapshot: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id) of a snapshot: its preferred rating.
+
+    The same rows as ``upsert_latest_ratings(snapshot, <no drops>)``: a
+    known time beats none, then the later time, then the higher rating.
+    Snapshot rows carry no strings to compare, so the preference packs into
+    one exact decimal, (time rank) * 2^32 + (rating + 2^31) with time rank 0
+    for a missing time and ``rated_at + 2^63 + 1`` otherwise.  ``max_by``
+    over that number is a hash aggregate combined map-side, where a max
+    over a struct would sort every row.  Equal numbers mean equal rating
+    and time, so ties need no further rule.
+    """
+    rated_at, rating = F.col("rated_at"), F.col("rating")
+    time_rank = F.when(rated_at.isNull(), F.lit(0).cast("decimal(20,0)")).otherwise(
+        rated_at.cast("decimal(20,0)") + F.lit(str(2 ** 63 + 1)).cast("decimal(20,0)"))
+    order = (time_rank * F.lit(2 ** 32).cast("decimal(11,0)")
+             + (rating.cast("decimal(11,0)") + F.lit(2 ** 31).cast("decimal(11,0)")))
+    scored = snapshot.where(rating.isNotNull()).select("user_id", "movie_id", "rating",
+                                                       "rated_at", order.alias("_order"))
+    best = scored.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "_order").alias("rating"),
+        F.max_by("rated_at", "_order").alias("rated_at"))
+    return best.select("user_id", "movie_id", "rating", "rated_at",
+                       F.lit("snapshot").alias("source"),
+                       F.lit(None).cast("string").alias("file_name"),
+                       F.lit(None).cast("long").alias("line_no"))
+
+
 # Largest number of changed (user, film) keys a merge broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -196,8 +224,7 @@ class CurrentRatingsStore:
 
     def initialise(self, snapshot: DataFrame) -> None:
         """Start the store from a ratings snapshot (one row per user and film)."""
-        self._write(upsert_latest_ratings(snapshot, _empty_parsed(self.spark),
-                                          keep_lineage=True), 0)
+        self._write(latest_snapshot_ratings(snapshot), 0)
 
     def merge(self, parsed_drops: DataFrame) -> DataFrame:
         """Merge parsed drops into a new version and return it."""

@@ -156,3 +156,17 @@ def test_fast_parse_agrees_with_field_checks(spark):
         if row.reason is None:
             assert (row.user_id, row.movie_id, row.rating, row.rated_at) == (
                 row.s_user_id, row.s_movie_id, row.s_rating, row.s_rated_at), row
+
+
+def test_latest_snapshot_rows_match_the_general_merge(spark):
+    # Made-up snapshot: repeated pairs, missing times, extreme times and ratings.
+    big, small = 2 ** 63 - 1, -(2 ** 63)
+    rows = [(1, 1, 3, 100), (1, 1, 5, 100), (1, 1, 4, None), (2, 2, 4, None), (2, 2, 1, None),
+            (3, 3, 2, big), (3, 3, 9, small), (3, 3, -7, big), (4, 4, None, 999),
+            (5, 5, 2 ** 31 - 1, 0), (5, 5, -(2 ** 31), 0), (6, 6, 1, small), (6, 6, 2, None)]
+    snapshot = spark.createDataFrame(
+        rows, "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    general = D.upsert_latest_ratings(snapshot, D._empty_parsed(spark), keep_lineage=True)
+    packed = D.latest_snapshot_ratings(snapshot)
+    assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, general.collect()))
+    assert "SortAggregate" not in packed._jdf.queryExecution().executedPlan().toString()
