@@ -47,10 +47,12 @@ class BatchTable:
 
     def read_latest(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str],
                     schema: str) -> DataFrame:
-        """Newest row per key: a max over (batch, values) combined map-side."""
+        """Newest row per key: each value taken from the key's latest batch.
+
+        A batch writes at most one row per key, so ``max_by`` over the batch
+        id picks that row's values; it is a hash aggregate combined map-side.
+        """
         table = self._table(spark)
         if table is None:
             return spark.createDataFrame([], schema)
-        latest = table.groupBy(*keys).agg(
-            F.max(F.struct("batch", *values)).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return table.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
