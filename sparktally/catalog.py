@@ -28,20 +28,22 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread a table read as few splits over all cores before CPU-heavy steps.
 
     Large inputs arrive as many splits and are left alone; a small file of
-    one row group would otherwise be tokenized by a single task.
+    one row group would otherwise be tokenized by a single task.  Hashing on
+    ``keys`` (columns that tell rows apart) spreads rows evenly without the
+    sort a round-robin repartition does to stay deterministic.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
     return df
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(table(spark, folder, "book_lines"))
+    return spread(table(spark, folder, "book_lines"), ["book", "line_offset"])
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:
