@@ -178,6 +178,8 @@ def latest_snapshot_ratings(snapshot: DataFrame) -> DataFrame:
 
 # Largest number of changed (user, film) keys a merge broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
+# Largest number of new file names a delta load broadcasts.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 class CurrentRatingsStore:
@@ -312,7 +314,11 @@ class RatingsDeltaLoad:
         if not summary["n"]:
             return _empty_parsed(self.spark)
         run = f"{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-        batch = drops.join(new_files, "file_name", "left_semi")
+        # The count above bounds the new-file list, so it is broadcast when
+        # small; the drops are then filtered without a shuffle, and a file
+        # holding most of the lines costs no single task more than its splits.
+        files = F.broadcast(new_files) if summary["n"] <= MAX_BROADCAST_FILES else new_files
+        batch = drops.join(files, "file_name", "left_semi")
         good, bad = split_rating_drops(batch)
         self._overwrite_run(good, self.ratings_path, run)
         self._overwrite_run(bad, self.quarantine_path, run)
