@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import SQL_DIR, duckdb_rows, reference_sql, rows_multiset
+from sql_compare import SQL_DIR, duckdb_rows, reference_sql, rows_multiset
 from sparktally import catalog
 
 QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(catalog, p.stem))
