@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import (byte_bpe, language_id, mixing, near_duplicates, sharding,
+from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, sharding,
                             toxicity, url_filter, vector_duplicates)
 from sparktally.llm.digest_index import DigestIndex
 from sparktally.session import scratch_path
@@ -77,6 +77,11 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
 
 
+def score_documents_katz(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by a word model learned from those not held out."""
+    return katz_model.katz_scores(_table(spark, folder, "documents"), held_out(5, 1))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, for equal shards."""
     return sharding.shard_documents(_table(spark, folder, "documents"), [1.0] * SHARDS)
