@@ -123,40 +123,30 @@ def _least_equal(threshold: float) -> int:
                              - 5 * math.sqrt(TOKENS * threshold * (1 - threshold))))
 
 
-def _pairs_within(groups: DataFrame, threshold: float, id_type: str) -> DataFrame:
-    """Likely pairs ``(a, b)`` among ``members`` of each row, or between them and ``others``.
-
-    ``members`` and ``others`` are bounded arrays of ``(doc, tokens)``.
-    """
+def _pairs_within(nodes: DataFrame, threshold: float, id_type: str) -> DataFrame:
+    """Likely pairs ``(a, b)`` among ``members``, a bounded array of ``(doc, tokens)``."""
     least = _least_equal(threshold)
-    two_sided = "others" in groups.columns
 
     def run(batches):
         import pyarrow as pa
 
-        def unpack(column):
-            flat = column.flatten()
-            tokens = flat.field("tokens").flatten().to_numpy(zero_copy_only=False)
-            sizes = np.asarray(column.value_lengths())
-            return flat.field("doc"), tokens.reshape(-1, TOKENS), np.cumsum([0, *sizes])
-
         for batch in batches:
-            docs, tokens, at = unpack(batch.column("members"))
-            docs2, tokens2, at2 = unpack(batch.column("others")) if two_sided else (docs, tokens, at)
+            flat = batch.column("members").flatten()
+            docs = flat.field("doc")
+            tokens = flat.field("tokens").flatten().to_numpy(zero_copy_only=False).reshape(-1, TOKENS)
+            ends = np.cumsum(batch.column("members").value_lengths())
             first, second = [], []
-            for i in range(batch.num_rows):
-                x, y = tokens[at[i]:at[i + 1]], tokens2[at2[i]:at2[i + 1]]
-                for k, row in enumerate(x):
-                    near = np.flatnonzero((y[0 if two_sided else k + 1:] == row).sum(axis=1) >= least)
-                    second.append(near + at2[i] + (0 if two_sided else k + 1))
-                    first.append(np.full(len(near), at[i] + k))
+            for start, end in zip([0, *ends], ends):
+                for k in range(start, end - 1):
+                    near = np.flatnonzero((tokens[k + 1:end] == tokens[k]).sum(axis=1) >= least)
+                    second.append(near + k + 1)
+                    first.append(np.full(len(near), k))
             if first:
                 yield pa.RecordBatch.from_arrays(
-                    [docs.take(pa.array(np.concatenate(first))),
-                     docs2.take(pa.array(np.concatenate(second)))], names=["a", "b"])
+                    [docs.take(pa.array(np.concatenate(side))) for side in (first, second)],
+                    names=["a", "b"])
 
-    columns = ["members", "others"] if two_sided else ["members"]
-    return groups.select(*columns).mapInArrow(run, f"a {id_type}, b {id_type}")
+    return nodes.select("members").mapInArrow(run, f"a {id_type}, b {id_type}")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -248,31 +238,80 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
-def _block_pairs(members: DataFrame, sketches: DataFrame, groups: DataFrame, threshold: float,
-                 id_type: str) -> DataFrame:
-    """Likely pairs of different groups within nodes that branching did not break up.
+def _shared(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Number of shingles that each set of ``a`` shares with each of ``b``."""
+    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+
+    def places(sets):
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        flat = np.concatenate(sets)
+        at = np.minimum(np.searchsorted(both, flat), len(both) - 1)
+        known = both[at] == flat
+        order = np.argsort(at[known], kind="stable")
+        return owner[known][order], at[known][order]
+
+    total = np.zeros((len(a), len(b)), np.float32)
+    if len(both):
+        sides = [(places(sets), len(sets)) for sets in (a, b)]
+        for start in range(0, len(both), width):
+            part = []
+            for (owner, at), rows in sides:
+                lo, hi = np.searchsorted(at, [start, start + width])
+                matrix = np.zeros((rows, width), np.float32)
+                matrix[owner[lo:hi], at[lo:hi] - start] = 1
+                part.append(matrix)
+            total += part[0] @ part[1].T
+    return total.astype(np.int64)
+
+
+def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float,
+                  id_type: str) -> DataFrame:
+    """Links between different groups within nodes that branching did not break up.
 
     Such a node is mostly one group of copies, which needs no comparison within itself.
-    Documents outside its largest group are compared with all others, block by block.
+    Documents that met a group in any node but are not in it are compared with all that met it, on
+    full sets and block by block.  Of a document's links to one group, one is returned.
     """
+    percent = round(100 * threshold)
     labelled = written(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
                        .withColumn("component", F.coalesce("component", "doc")), "open-nodes")
-    sizes = labelled.groupBy("node", "component").agg(F.count("*").alias("docs"))
-    nodes = written(sizes.groupBy("node").agg(
-        F.max(F.struct("docs", "component")).alias("most"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") > F.col("most.docs"))
-        .select("node", F.col("most.component").alias("main"),
-                F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks"),
-                F.ceil((F.col("docs") - F.col("most.docs")) / BLOCK_DOCS).alias("rest_blocks")),
-        "open-sizes")
-    rows = labelled.join(nodes, "node").join(sketches, "doc")
-    member = F.struct("doc", "tokens")
-    blocks = (rows.groupBy("node", F.pmod(F.xxhash64("doc"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(member).alias("members")))
-    rest = (rows.where("component != main")
-            .groupBy("node", F.pmod(F.xxhash64("doc"), F.col("rest_blocks")).alias("rest_block"))
-            .agg(F.collect_list(member).alias("others")))
-    return _ordered(_pairs_within(blocks.join(rest, "node"), threshold, id_type))
+    main = (labelled.groupBy("node", "component").agg(F.count("*").alias("docs")).groupBy("node")
+            .agg(F.max(F.struct("docs", "component")).alias("most"), F.count("*").alias("groups"))
+            .where("groups > 1").select("node", F.col("most.component").alias("main")))
+    met = written(labelled.join(written(main, "open-groups"), "node")
+                  .select("main", "doc", "component").distinct(), "open-docs")
+    outside = F.col("component") != F.col("main")
+    sizes = met.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"),
+                                    F.ceil(F.count_if(outside) / BLOCK_DOCS).alias("slices"))
+    rows = met.join(sizes, "main").join(sets, "doc")
+
+    def gathered(rows: DataFrame, count: str, name: str) -> DataFrame:
+        return (rows.groupBy("main", F.pmod(F.xxhash64("doc"), F.col(count)).alias(count))
+                .agg(F.collect_list(F.struct("doc", "component", "shingles")).alias(name)))
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sides = [batch.column(c)[i].as_py() for c in ("others", "members")]
+                x, y = ([np.frombuffer(r["shingles"], np.uint64) for r in side] for side in sides)
+                both = _shared(x, y)
+                union = np.array([len(s) for s in x])[:, None] + [len(s) for s in y] - both
+                found = {}
+                for a, b in np.argwhere(100 * both >= percent * union).tolist():
+                    one, other = sides[0][a], sides[1][b]
+                    if one["component"] != other["component"]:
+                        found[one["doc"], other["component"]] = other["doc"]
+                kind = batch.column("members").type.value_type.field("doc").type
+                yield pa.RecordBatch.from_arrays([pa.array([doc for doc, _ in found], kind),
+                                                  pa.array(list(found.values()), kind)],
+                                                 names=["a", "b"])
+
+    return written(gathered(rows, "blocks", "members")
+                   .join(gathered(rows.where(outside), "slices", "others"), "main")
+                   .select("members", "others").mapInArrow(run, f"a {id_type}, b {id_type}"),
+                   "links-across")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, recall: float = 0.9999,
@@ -308,11 +347,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, recall: float = 0.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _confirmed(nearest, sets, threshold)
     groups = written(connected_components(links), "groups")
-    more = _across(pairs, groups)
+    links = links.unionAll(_confirmed(_across(pairs, groups), sets, threshold))
     if not open_nodes.isEmpty():
-        more = more.unionAll(_across(_block_pairs(open_nodes, sketches, groups, threshold, id_type),
-                                     groups)).distinct()
-    links = links.unionAll(_confirmed(more, sets, threshold)).unionAll(copies.toDF("a", "b"))
+        links = links.unionAll(_links_across(open_nodes, groups, sets, threshold, id_type))
+    links = links.unionAll(copies.toDF("a", "b"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return (rows.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
