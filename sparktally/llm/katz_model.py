@@ -27,7 +27,7 @@ from sparktally.llm.tables import written
 from sparktally.session import scratch_path
 
 #: Text in one block, in bytes.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 14_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Word hashes that a task keeps.
@@ -46,6 +46,24 @@ def _unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
         np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
+def _shorten(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of hashes, enough to tell apart the words after one context."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _lengthen(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return keys.view(np.uint64).reshape(-1)
+
+
+def _rows(batches):
+    """Blocks one at a time, as a batch of them may be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -148,12 +166,10 @@ def _asked(blocks: DataFrame, requests, parts: int, columns: str) -> DataFrame:
     names = ["part", "block", *[c.split()[0] for c in columns.split(",")]]
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                parts_of_block = list(requests(_Block(row), row))
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(names, (part, row["block"], *values)))
-                     for part, values in enumerate(parts_of_block)])
+        for row in _rows(batches):
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(names, (part, row["block"], *values)))
+                 for part, values in enumerate(requests(_Block(row), row))])
 
     return blocks.mapInArrow(run, f"part long, block long, {columns}")
 
@@ -252,7 +268,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         cuts = _ranges(keys[first], parts)
         ends = np.concatenate([[0], np.cumsum(runs)])[cuts]
         for a, b, c, d in zip(cuts, cuts[1:], ends, ends[1:]):
-            yield (keys[first[a:b]].tobytes(), _pack(runs[a:b]), block.words[second[c:d]].tobytes(),
+            yield (keys[first[a:b]].tobytes(), _pack(runs[a:b]), _shorten(block.words[second[c:d]]),
                    _pack(counts[c:d]), _pack(known[second[c:d]]))
 
     def answer_pairs(asked: pd.DataFrame) -> pd.DataFrame:
@@ -260,7 +276,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         runs = [_unpack(r) for r in asked["runs"]]
         _, context = np.unique(np.concatenate(firsts), return_inverse=True)
         owner = np.repeat(context, np.concatenate(runs))
-        second = np.concatenate([np.frombuffer(k, np.uint64) for k in asked["keys"]])
+        second = np.concatenate([_lengthen(k) for k in asked["keys"]])
         mixed = (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ second
         _, example, pair = np.unique(mixed, return_index=True, return_inverse=True)
         counts = np.bincount(pair, np.concatenate([_unpack(n) for n in asked["counts"]])).astype(np.int64)
@@ -285,37 +301,38 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                                                      "mass binary, stats array<long>"), "pair-counts")
     factors = discounts(_totals(pairs))
     distinct, total = word_stats[-2:]
-    id_type = docs.schema[id_col].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType
 
     def score(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row)
-                counts = known_counts(block, row)
-                contexts, second, _, pair = block.pairs()
-                seen = block.answers(row["pairs_known"], "counts").astype(np.int64)
-                few = block.answers(row["pairs_known"], "few").reshape(-1, DISCOUNTED)
-                mass = block.answers(row["pairs_known"], "mass", "<f4").astype(float)
-                _, context = np.unique(contexts, return_inverse=True)
-                freed = few @ ((1 - factors[1:]) * np.arange(1, DISCOUNTED + 1))
-                # A context whose pairs are all frequent counts as followed once by something new.
-                extra = np.where(freed > 0, 0, 1)
-                size = np.maximum(1, counts[block.order][contexts] + extra[context])
-                single = probability(counts[second])
-                backoff = ((freed + extra)[context] / size) / np.maximum(1e-9, 1 - mass[context])
-                backoff = np.where(counts[block.order][contexts] > 0, backoff, 1.0)
-                factor = np.where(seen <= DISCOUNTED, factors[np.minimum(seen, DISCOUNTED)], 1.0)
-                value = np.log10(np.where(seen > 0, factor * seen / size, backoff * single))
-                base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-                add = lambda values: np.add.reduceat(values, block.starts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type),
-                     pa.array(row["held_out"]), pa.array(block.sizes),
-                     pa.array(add((counts > 0).astype(np.int64)[block.tokens])),
-                     pa.array(np.full(len(block.sizes), total)),
-                     pa.array(add(base[block.tokens])), pa.array(add(value[pair]))],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        from pyspark.sql.pandas.types import to_arrow_type
+
+        for row in _rows(batches):
+            block = _Block(row)
+            counts = known_counts(block, row)
+            contexts, second, _, pair = block.pairs()
+            seen = block.answers(row["pairs_known"], "counts").astype(np.int64)
+            few = block.answers(row["pairs_known"], "few").reshape(-1, DISCOUNTED)
+            mass = block.answers(row["pairs_known"], "mass", "<f4").astype(float)
+            _, context = np.unique(contexts, return_inverse=True)
+            freed = few @ ((1 - factors[1:]) * np.arange(1, DISCOUNTED + 1))
+            # A context whose pairs are all frequent counts as followed once by something new.
+            extra = np.where(freed > 0, 0, 1)
+            size = np.maximum(1, counts[block.order][contexts] + extra[context])
+            single = probability(counts[second])
+            backoff = ((freed + extra)[context] / size) / np.maximum(1e-9, 1 - mass[context])
+            backoff = np.where(counts[block.order][contexts] > 0, backoff, 1.0)
+            factor = np.where(seen <= DISCOUNTED, factors[np.minimum(seen, DISCOUNTED)], 1.0)
+            value = np.log10(np.where(seen > 0, factor * seen / size, backoff * single))
+            base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
+            add = lambda values: np.add.reduceat(values, block.starts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], to_arrow_type(id_type)),
+                 pa.array(row["held_out"]), pa.array(block.sizes),
+                 pa.array(add((counts > 0).astype(np.int64)[block.tokens])),
+                 pa.array(np.full(len(block.sizes), total)),
+                 pa.array(add(base[block.tokens])), pa.array(add(value[pair]))],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return _with_replies(blocks, words_known=words, pairs_known=pairs).mapInArrow(
-        score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        score, f"doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
