@@ -147,7 +147,7 @@ def _toxic_terms(labels: np.ndarray, terms: list[np.ndarray], least: int) -> dic
     """
     sizes = [len(t) for t in terms]
     names, ids = np.unique(np.concatenate(terms), return_inverse=True)
-    owner = np.repeat(np.arange(len(terms)), sizes)
+    ids, owner = ids.astype(np.int32), np.repeat(np.arange(len(terms), dtype=np.int32), sizes)
     clean = np.bincount(ids[labels[owner] == 0], minlength=len(names))
     ids, owner = ids[labels[owner] == 1], owner[labels[owner] == 1]
     found: dict[int, float] = {}
@@ -191,7 +191,7 @@ class ToxicityModel:
         return score
 
 
-def train_toxicity_model(docs: DataFrame, labelled: DataFrame, sample: int = 8_000,
+def train_toxicity_model(docs: DataFrame, labelled: DataFrame, sample: int = 4_000,
                          least: int = 3, text_col: str = "text") -> ToxicityModel:
     """Learn from about ``sample`` of the texts in ``labelled``, chosen by a hash.
 
