@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.llm.tables import written
 from sparktally.llm.text_batches import map_texts
 
 #: Letters that other signs are written for.
@@ -139,31 +140,31 @@ def _terms(word: str) -> list[int]:
             *[xxhash.xxh3_64_intdigest(f"{word[:n]}*") >> 1 for n in (4, 5, 6) if len(word) >= n]]
 
 
-def _toxic_terms(labels: np.ndarray, terms: list[np.ndarray], least: int) -> dict[int, float]:
+def _text_terms(words: set[str]) -> np.ndarray:
+    return np.unique(np.array([t for word in words for t in _terms(word)], np.int64))
+
+
+def _toxic_terms(texts: list[np.ndarray], names: np.ndarray, clean: np.ndarray,
+                 least: int) -> dict[int, float]:
     """Terms that mark toxic texts, with the share of texts holding them that are toxic.
 
-    The term that explains the most toxic texts is taken first, and those texts then count
-    half, so that words which merely stand beside it gain little.
+    ``texts`` has the numbers of the terms in each toxic text, and ``clean`` says how many clean texts
+    hold a term.  The term that explains the most toxic texts is taken first, and those texts then
+    count half, so that words which merely stand beside it gain little.
     """
-    sizes = [len(t) for t in terms]
-    names, ids = np.unique(np.concatenate(terms), return_inverse=True)
-    ids, owner = ids.astype(np.int32), np.repeat(np.arange(len(terms), dtype=np.int32), sizes)
-    clean = np.bincount(ids[labels[owner] == 0], minlength=len(names))
-    ids, owner = ids[labels[owner] == 1], owner[labels[owner] == 1]
+    ids, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     found: dict[int, float] = {}
-    weight = np.ones(len(terms))
-    while len(ids):
-        toxic = np.bincount(ids, weight[owner], minlength=len(names))
+    weight, open_ = np.ones(len(texts)), np.ones(len(names), bool)
+    while True:
         # A clean text weighs as much as several toxic ones.
-        value = toxic - 5.0 * clean
-        value[np.isin(names, list(found))] = 0
+        value = (np.bincount(ids, weight[owner], minlength=len(names)) - 5.0 * clean) * open_
         best = int(np.argmax(value))
         if value[best] < least:
-            break
-        texts = owner[ids == best]
-        found[int(names[best])] = (len(texts) + 0.5) / (len(texts) + clean[best] + 1)
-        weight[texts] /= 2
-    return found
+            return found
+        holding = owner[ids == best]
+        found[int(names[best])] = (len(holding) + 0.5) / (len(holding) + clean[best] + 1)
+        weight[holding] /= 2
+        open_[best] = False
 
 
 class ToxicityModel:
@@ -191,35 +192,46 @@ class ToxicityModel:
         return score
 
 
-def train_toxicity_model(docs: DataFrame, labelled: DataFrame, sample: int = 4_000,
+def train_toxicity_model(docs: DataFrame, labelled: DataFrame, sample: int = 12_000,
                          least: int = 3, text_col: str = "text") -> ToxicityModel:
     """Learn from about ``sample`` of the texts in ``labelled``, chosen by a hash.
 
     ``labelled`` has the columns ``text`` and ``toxic`` (0 or 1); the character model is
-    counted over all texts of ``docs``.  Of equal texts one is used.  Without labelled
-    texts every score is 0.
+    counted over all texts of ``docs``.  Of equal texts one is used.  Without toxic texts
+    every score is 0.
     """
     characters = character_model(docs, text_col)
     labelled = labelled.where("text is not null and toxic in (0, 1)")
     share = int(1_000_000 * min(1.0, sample / max(1, labelled.count())))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    chosen = written(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+                     .select("text", "toxic").distinct(), "labelled-texts")
     shared = docs.sparkSession.sparkContext.broadcast(characters)
 
-    def make_work():
+    def all_terms():
         words_of = Words(shared.value)
-        return lambda texts: ([sorted({t for w in words_of(text) for t in _terms(w)})
-                               for text in texts],)
+        return lambda texts: ([_text_terms(words_of(text)).tobytes() for text in texts],)
 
-    rows = (map_texts(chosen.withColumn("key", F.xxhash64("text")), make_work, "terms array<long>",
-                      keep=("key", "toxic")).toPandas()
-            .sort_values(["key", "toxic"]).drop_duplicates("key"))
-    if rows.empty:
+    rows = map_texts(chosen.where("toxic = 1"), all_terms, "terms binary", keep=()).toPandas()
+    toxic = [np.frombuffer(t, np.int64) for t in rows["terms"]]
+    names, counts = np.unique(np.concatenate([*toxic, np.empty(0, np.int64)]), return_counts=True)
+    names = names[counts >= least]
+    if not len(names):
         return ToxicityModel(characters, {}, 0.0)
-    terms = [np.asarray(t, np.int64) for t in rows["terms"]]
-    found = _toxic_terms(rows["toxic"].to_numpy(), terms, least)
-    missed = sum(1 for toxic, t in zip(rows["toxic"], terms)
-                 if toxic and not any(x in found for x in t.tolist()))
-    return ToxicityModel(characters, found, min(0.4, missed / len(rows)))
+    known = docs.sparkSession.sparkContext.broadcast(names)
+
+    def known_terms():
+        words_of = Words(shared.value)
+        return lambda texts: ([np.flatnonzero(np.isin(known.value, _text_terms(words_of(text)),
+                                                      assume_unique=True)) for text in texts],)
+
+    counted = (map_texts(chosen.where("toxic = 0"), known_terms, "terms array<int>", keep=())
+               .select(F.explode("terms").alias("term")).groupBy("term").count().toPandas())
+    clean = np.zeros(len(names))
+    clean[counted["term"].to_numpy(int)] = counted["count"]
+    places = [np.flatnonzero(np.isin(names, t, assume_unique=True)) for t in toxic]
+    found = _toxic_terms(places, names, clean, least)
+    missed = sum(not any(x in found for x in names[place].tolist()) for place in places)
+    return ToxicityModel(characters, found, min(0.4, missed / chosen.count()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep=("doc_id",),
