@@ -35,7 +35,7 @@ BLANKS = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
           0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 #: Pieces whose tokens a task keeps; more than this and it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 #: Longer pieces, in bytes, are merged one by one with a heap.
 LONG_PIECE = 64
 #: Stands for the rank of a pair that does not merge.

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.llm.tables import written
+from sparktally.llm.text_batches import bound_batches
 from sparktally.session import scratch_path
 
 #: Text in one block, in bytes.
@@ -31,7 +32,7 @@ BLOCK_BYTES = 14_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Word hashes that a task keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def _pack(values: np.ndarray, kind: str = "<u4") -> bytes:
@@ -234,6 +235,7 @@ def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts as empty.  All words unknown to the training texts count as one word.  Raise ``parts``
     with the corpus, so that one part's share of the distinct pairs fits a task.
     """
+    bound_batches(docs.sparkSession)
     blocks = _blocks(docs, id_col, text_col, held_out)
 
     def ask_words(block: _Block, _row):

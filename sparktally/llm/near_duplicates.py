@@ -36,7 +36,7 @@ DEPTH = 4
 #: Documents compared with one another at once in that comparison.
 BLOCK_DOCS = 250
 #: Word hashes that a task keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
@@ -213,21 +213,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     """The pairs whose full sets reach the threshold."""
     percent = round(100 * threshold)
 
-    @F.pandas_udf("boolean")
-    def linked(a, b):
-        import pandas as pd
-
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= percent * (len(x) + len(y) - both)
+    def run(batches):
+        import pyarrow as pa
 
-        return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
+        for batch in batches:
+            linked = []
+            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (a, b))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b"))
-    return written(pairs.join(first, "a").join(second, "b").where(linked("set_a", "set_b"))
-                   .select("a", "b"), "confirmed")
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
+    return written(both.mapInArrow(run, pairs.select("a", "b").schema), "confirmed")
 
 
 def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:

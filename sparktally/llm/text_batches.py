@@ -6,15 +6,28 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: UTF-8 bytes of text handed over at once; a longer text makes a chunk of its own.
 CHUNK_BYTES = 2_000_000
 
+#: Bytes of rows that go to Python at once.
+BATCH_BYTES = "16m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Work = Callable[[list[str]], Sequence]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the batches of Python functions by bytes, unless the cluster has set a bound.
+
+    Spark counts rows by default, and ten thousand long texts do not fit a worker.
+    """
+    if not spark.sparkContext.getConf().contains(_BATCH_SETTING):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(docs: DataFrame, make_work: Callable[[], Work], columns: str,
               keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
     """Columns computed from whole texts, beside the columns in ``keep``.
@@ -22,6 +35,7 @@ def map_texts(docs: DataFrame, make_work: Callable[[], Work], columns: str,
     ``make_work`` runs once per task and returns a function from a list of texts to one
     sequence per column that ``columns`` declares (DDL).  A null text is passed as empty.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(*keep, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
     kept_schema = rows.drop("_text").schema
     schema = docs.sparkSession.createDataFrame([], columns).schema

@@ -109,7 +109,7 @@ class Words:
 
     def __init__(self, model: np.ndarray):
         table = model.tolist()
-        self._restore = lru_cache(maxsize=200_000)(lambda span: restore(span, table))
+        self._restore = lru_cache(maxsize=50_000)(lambda span: restore(span, table))
 
     def __call__(self, text: str) -> set[str]:
         text = text.lower()
@@ -176,7 +176,7 @@ class ToxicityModel:
     def scorer(self):
         """A function from texts to scores from 0 to 1."""
         words_of = Words(self.characters)
-        value = lru_cache(maxsize=500_000)(
+        value = lru_cache(maxsize=200_000)(
             lambda word: max((self.terms.get(t, 0.0) for t in _terms(word)), default=0.0))
 
         def score(texts: list[str]):
