@@ -17,9 +17,9 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sparktally.llm.text_batches import map_texts
 
@@ -291,17 +291,21 @@ def _starts(lengths: np.ndarray) -> bytes:
     return (np.cumsum(lengths) - lengths).astype("<u4").tobytes()
 
 
-def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], keep=("doc_id",)) -> DataFrame:
+def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, placed by ``token_starts``."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series, starts: pd.Series) -> pd.Series:
+    def run(batches):
         flat, places, lengths = _vocabulary(shared)
-        return pd.Series([_decode(np.frombuffer(i, "<u4"), np.frombuffer(s, "<u4"),
-                                  flat, places, lengths) for i, s in zip(ids, starts)], dtype=object)
-
-    return encoded.withColumn("decoded", decode("token_ids", "token_starts"))
+        for batch in batches:
+            columns = (batch.column("token_ids"), batch.column("token_starts"))
+            decoded = [_decode(*(np.frombuffer(side.as_buffer(), "<u4") for side in row),
+                               flat, places, lengths) for row in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
+                                             names=[*batch.schema.names, "decoded"])
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields,
+                                               StructField("decoded", BinaryType())]))
 
 
 @lru_cache(maxsize=1)

@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
     ``links`` has two columns of one type; their order, repeats, self-links and links with a
-    null do not matter.  Returns ``(node, component)`` for every node with a link to another.
+    null do not matter.  Returns ``(node, component)`` for every linked node but the smallest of its
+    component, which stands for itself.
 
     Links are rewired until every node points at the smallest of its component: first
     the larger neighbours of each node move to its smallest neighbour, then the smaller ones.

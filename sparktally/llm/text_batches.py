@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2_000_000
 
 #: Bytes of rows that go to Python at once.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Work = Callable[[list[str]], Sequence]

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sparktally.llm.tables import written
 
@@ -53,7 +54,7 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
                       F.lit(None).cast("string"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _entropy(text: pd.Series) -> pd.Series:
     """Bits per character."""
     def one(value: str) -> float:
