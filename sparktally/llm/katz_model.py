@@ -117,10 +117,12 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> Da
         if ids:
             yield block()
 
+    # With fewer buckets than shuffle partitions, a join would shuffle the blocks after all.
+    buckets = max(32, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     name = f"text_blocks_{uuid.uuid4().hex}"
     (rows.mapInArrow(run, f"block long, doc_ids array<{id_type.simpleString()}>, "
                           "held_out array<boolean>, sizes array<int>, words binary, tokens binary")
-     .write.bucketBy(32, "block").option("path", scratch_path(docs.sparkSession, "text-blocks"))
+     .write.bucketBy(buckets, "block").option("path", scratch_path(docs.sparkSession, "text-blocks"))
      .saveAsTable(name))
     return docs.sparkSession.table(name)
 
