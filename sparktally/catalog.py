@@ -111,8 +111,13 @@ def word_count_split(spark, folder):
     return W.word_count_split(lines(spark, folder))
 
 
+def word_count_sorted(spark, folder):
+    return W.word_count_sorted(lines(spark, folder))
+
+
 def sorted_word_counts(spark, folder):
-    return W.sorted_word_counts(lines(spark, folder))
+    """The numbered counts; they are also written as a headerless ``word<TAB>count`` listing."""
+    return W.write_sorted_listing(lines(spark, folder), scratch_path(spark, "word-listing"))
 
 
 def preview_first_words(spark, folder):
@@ -316,6 +321,10 @@ def quarantine_rating_drops(spark, folder):
     return D.quarantine_rating_drops(drops(spark, folder))
 
 
+def quarantine_reason_counts(spark, folder):
+    return D.quarantine_reason_counts(drops(spark, folder))
+
+
 def typed_drop_fields(spark, folder):
     return D.typed_drop_fields(drops(spark, folder))
 

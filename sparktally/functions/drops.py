@@ -93,6 +93,6 @@ def lenient_field(parts: Column, index: int, type_name: str,
 
 
 def file_day_start(file_name: Column) -> Column:
-    """Epoch seconds of midnight UTC of the ``ratings-YYYYMMDD`` day in a file name."""
-    day = F.to_date(F.regexp_extract(file_name, r"ratings-(\d{8})", 1), "yyyyMMdd")
+    """Epoch seconds of midnight UTC of the ``ratings-YYYYMMDD`` day in a file name, or null."""
+    day = F.try_to_date(F.regexp_extract(file_name, r"ratings-(\d{8})", 1), "yyyyMMdd")
     return F.unix_date(day).cast("long") * F.lit(86400)

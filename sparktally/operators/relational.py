@@ -140,10 +140,10 @@ def pivot_wide(df: DataFrame, keys: str | Sequence[str], label: str, value: Colu
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so checking a side before
-    broadcasting it costs little even when the side turns out to be large.
+    Every task counts its own rows and sends one number, so a large side costs
+    its scan but never gathers rows in one task, as a limit would.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 # --------------------------------------------------------------------------

@@ -61,6 +61,12 @@ def quarantine_rating_drops(drops: DataFrame) -> DataFrame:
     return _checked(drops).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def quarantine_reason_counts(drops: DataFrame) -> DataFrame:
+    """``(file_name, reason, lines)``: rejected lines per file and reason."""
+    return (quarantine_rating_drops(drops).groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def split_rating_drops(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected lines from one parse of the input."""
     checked = _checked(drops)
@@ -273,7 +279,8 @@ class RatingsDeltaLoad:
     A file name already in the ledger is not loaded again, so reruns and
     redeliveries add nothing.  The run id is a hash of the new files' names,
     so a run interrupted before its ledger entry is redone into the same
-    partitions, replacing its own partial output.
+    partitions, replacing its own partial output.  Readers see the snapshot and the
+    runs in the ledger only, so what an interrupted run left behind never counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -292,18 +299,25 @@ class RatingsDeltaLoad:
         self._overwrite_run(snapshot.select("user_id", "movie_id", "rating", "rated_at"),
                             self.ratings_path, "snapshot")
 
+    def _recorded(self, table: DataFrame) -> DataFrame:
+        """The rows of the snapshot and of finished runs."""
+        runs = (self._ledger().select("run")
+                .unionAll(self.spark.range(1).select(F.lit("snapshot"))).distinct())
+        return table.join(runs, "run", "left_semi")
+
     def ratings(self) -> DataFrame:
-        return (self.spark.read.option("mergeSchema", "true").parquet(self.ratings_path)
-                .select("user_id", "movie_id", "rating", "rated_at"))
+        table = self.spark.read.option("mergeSchema", "true").parquet(self.ratings_path)
+        return self._recorded(table).select("user_id", "movie_id", "rating", "rated_at")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select(*QUARANTINE_COLUMNS)
+        return self._recorded(self.spark.read.parquet(self.quarantine_path)).select(
+            *QUARANTINE_COLUMNS)
 
     def _ledger(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.ledger_path).select("file_name")
+            return self.spark.read.parquet(self.ledger_path).select("file_name", "run")
         except AnalysisException:
-            return self.spark.createDataFrame([], "file_name string")
+            return self.spark.createDataFrame([], "file_name string, run string")
 
     def load(self, drops: DataFrame) -> DataFrame:
         """Load the files of ``drops`` not loaded before; return the rows appended."""

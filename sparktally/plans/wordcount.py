@@ -91,6 +91,16 @@ def sorted_word_counts(lines: DataFrame, col: str = "line", stop: bool = False)
             .orderBy("word"))
 
 
+def write_sorted_listing(lines: DataFrame, path: str, stop: bool = False) -> DataFrame:
+    """Write ``word<TAB>count`` in word order under ``path``; return the rows with positions.
+
+    The part files in the order of their names are the listing.
+    """
+    rows = sorted_word_counts(lines, stop=stop)
+    write_tsv(rows.select("word", "count"), path)
+    return rows
+
+
 def preview_first_words(lines: DataFrame, col: str = "line", stop: bool = False,
                         n: int = 20) -> DataFrame:
     """The ``n`` smallest words with their full counts and positions 1..n."""

@@ -24,13 +24,15 @@ class WordCountStore:
 
     def _table(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            # Declared, as a batch id such as 01 would else be read as a number.
+            return self.spark.read.schema("word string, count bigint, batch string").parquet(
+                self.path)
         except AnalysisException:
             return None
 
     def has_batch(self, batch_id: str) -> bool:
         table = self._table()
-        return table is not None and table.where(F.col("batch") == batch_id).limit(1).count() > 0
+        return table is not None and table.where(F.col("batch") == str(batch_id)).limit(1).count() > 0
 
     def merge_counts(self, counts: DataFrame, batch_id: str) -> bool:
         """Fold ``(word, count)`` rows in as batch ``batch_id``; False if already merged."""

@@ -50,6 +50,7 @@ def read_text_lines(spark: SparkSession, root: str, file_col: str = "book",
            .select(F.col("value").alias("_text"),
                    F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_size").alias("_size"),
                    F.monotonically_increasing_id().alias("_seq"))
            .withColumn("_bytes", F.octet_length("_text").cast("long") + 1))
 
@@ -58,19 +59,25 @@ def read_text_lines(spark: SparkSession, root: str, file_col: str = "book",
                 .withColumn("_split_no", F.row_number().over(in_split)))
 
     splits = raw.groupBy("_file", "_block").agg(F.sum("_bytes").alias("_split_bytes"),
+                                                F.first("_size").alias("_size"),
                                                 F.count(F.lit(1)).alias("_split_lines"))
     earlier = Window.partitionBy("_file").orderBy("_block")
+    # The reader drops a byte-order mark of 3 bytes, which then misses from the lines' sum.
+    # A last line without a newline makes that sum one too large.
+    missing = F.col("_size") - F.sum("_split_bytes").over(Window.partitionBy("_file"))
     starts = splits.select(
         "_file", "_block",
         (F.sum("_split_bytes").over(earlier) - F.col("_split_bytes")).alias("_start"),
-        (F.sum("_split_lines").over(earlier) - F.col("_split_lines")).alias("_start_no"))
+        (F.sum("_split_lines").over(earlier) - F.col("_split_lines")).alias("_start_no"),
+        F.when(missing >= 2, 3).otherwise(0).alias("_mark"))
 
     rel = F.col("_file").substr(F.instr("_file", marker) + F.lit(len(marker)),
                                 F.lit(1 << 30))
     decoded = F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
     out = lines.join(starts, ["_file", "_block"])
+    place = F.col("_start") + F.col("_split_offset")
     cols = [decoded.alias(file_col),
-            (F.col("_start") + F.col("_split_offset")).alias(offset_col)]
+            F.when(place > 0, place + F.col("_mark")).otherwise(0).cast("long").alias(offset_col)]
     if number_col:
         cols.append((F.col("_start_no") + F.col("_split_no")).cast("long").alias(number_col))
     cols.append(F.regexp_replace("_text", r"\r\z", "").alias(line_col))
