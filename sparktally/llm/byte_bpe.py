@@ -248,11 +248,12 @@ class PieceMerger:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep=("doc_id",),
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", decode: bool = False) -> DataFrame:
     """Encode every whole text; one row per input row, with the columns in ``keep``.
 
     ``token_ids`` packs the ids as little-endian unsigned 32-bit integers, and
     ``token_starts`` in the same form the byte where each token starts in the UTF-8 text.
+    With ``decode``, the same pass turns the tokens back into bytes and adds ``decoded``.
     A null or empty text has no tokens.  Strings of special tokens are ordinary text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -280,11 +281,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep=("doc_id",),
                                 np.array([len(p) // 4 for p in packed], np.int64), piece)
             cuts = np.concatenate([[0], np.cumsum(sizes)])[cuts]
             texts_ids = np.split(ids, cuts)[:-1]
-            return [x.tobytes() for x in texts_ids], [_starts(lengths[x]) for x in texts_ids]
+            starts = [_starts(lengths[x]) for x in texts_ids]
+            result = [x.tobytes() for x in texts_ids], starts
+            if not decode:
+                return result
+            return *result, [_decode(x, np.frombuffer(s, "<u4"), *_vocabulary(shared))
+                             for x, s in zip(texts_ids, starts)]
 
         return encode
 
-    return map_texts(docs, make_work, "token_ids binary, token_starts binary", keep, text_col)
+    columns = "token_ids binary, token_starts binary" + ", decoded binary" * decode
+    return map_texts(docs, make_work, columns, keep, text_col)
 
 
 def _starts(lengths: np.ndarray) -> bytes:

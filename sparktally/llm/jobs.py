@@ -114,8 +114,8 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the tokens again, and return digests of both."""
     ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
-    return decoded.select(
+    # One Python function does both: two in a row can block each other within a task.
+    return byte_bpe.encode_texts(docs, ranks, decode=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

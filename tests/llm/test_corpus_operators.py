@@ -20,6 +20,7 @@ from sparktally.llm import (byte_bpe, jobs, katz_model, language_id, mixing, nea
                             sharding, toxicity, url_filter, vector_duplicates)
 from sparktally.llm.components import connected_components
 from sparktally.llm.digest_index import DigestIndex
+from sparktally.llm.tables import written
 from sparktally.session import scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,7 +59,7 @@ def _operators(spark):
         "near": near_duplicates.near_duplicates,
         "shards": lambda d: sharding.shard_documents(d, [1, 2, 1]),
         "katz": lambda d: katz_model.katz_scores(d, never, parts=3),
-        "bpe": lambda d: byte_bpe.decode_tokens(byte_bpe.encode_texts(d, ranks), ranks),
+        "bpe": lambda d: byte_bpe.encode_texts(d, ranks, decode=True),
         "language": lambda d: language_id.identify_languages(d, language_id.train_language_model(d)),
         "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.train_toxicity_model(
             d, d.select("text", F.lit(0).alias("toxic")))),
@@ -130,7 +131,11 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
     other = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks).collect():
+    stored = written(byte_bpe.encode_texts(docs, ranks), "tokens")
+    both = [*byte_bpe.decode_tokens(stored, ranks).collect(),
+            *byte_bpe.encode_texts(docs, ranks, decode=True).collect()]
+    assert len(both) == 2 * len(texts)
+    for row in both:
         text = texts[row["doc_id"]]
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == other.encode_ordinary(text)
         assert row["decoded"] == text.encode()
