@@ -100,28 +100,41 @@ def rating_dims_join(ratings: DataFrame, raters: DataFrame, films: DataFrame) ->
     return joined.select(*JOINED_COLUMNS)
 
 
-def ratings_with_movie_count(joined: DataFrame, films: DataFrame | None = None) -> DataFrame:
+def joined_rows_per_film(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
+    """``(movie_id, numRatings)``: how many rows of ``rating_dims_join`` each film has.
+
+    Only ids are read.  Ratings are counted per film before the listings join the
+    counts, and a film listed twice has its count doubled.
+    """
+    known = (ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id")
+             .join(raters.select("user_id"), "user_id"))
+    listings = group_count(films.select("movie_id"), "movie_id", "listings")
+    return (group_count(known, "movie_id", "n").join(listings, "movie_id")
+            .select("movie_id", (F.col("n") * F.col("listings")).alias("numRatings")))
+
+
+def ratings_with_movie_count(joined: DataFrame, films: DataFrame | None = None,
+                             counts: DataFrame | None = None) -> DataFrame:
     """Every joined row with ``numRatings``, the joined rows of its film.
 
-    The counts (one row per film id) are broadcast back when the films
-    listing, which bounds them, is small enough.
+    ``counts`` are those of ``joined_rows_per_film``; without them the joined rows are
+    counted.  They are broadcast back when the films listing, which bounds them, is small
+    enough.
     """
-    counts = joined.groupBy("movie_id").agg(F.count(F.lit(1)).alias("numRatings"))
-    bounded = films is not None and fits_broadcast(films)
-    return (joined.join(_maybe_broadcast(counts, bounded), "movie_id")
-            .select(*JOINED_COLUMNS, "numRatings"))
+    return actively_rated(joined, films, 0, counts)
 
 
 def actively_rated(joined: DataFrame, films: DataFrame | None = None,
-                   min_ratings: int = 100) -> DataFrame:
+                   min_ratings: int = 100, counts: DataFrame | None = None) -> DataFrame:
     """Joined rows of films with at least ``min_ratings`` joined rows.
 
     The threshold applies per film id, so two ids sharing a title pass or
-    fail separately.
+    fail separately.  ``counts`` is as for ``ratings_with_movie_count``.
     """
     check_count("min_ratings", min_ratings)
-    counts = (joined.groupBy("movie_id").agg(F.count(F.lit(1)).alias("numRatings"))
-              .where(F.col("numRatings") >= min_ratings))
+    if counts is None:
+        counts = group_count(joined, "movie_id", "numRatings")
+    counts = counts.where(F.col("numRatings") >= min_ratings)
     bounded = films is not None and fits_broadcast(films)
     return (joined.join(_maybe_broadcast(counts, bounded), "movie_id")
             .select(*JOINED_COLUMNS, "numRatings"))
@@ -310,24 +323,40 @@ def gender_gap_by_genre_from_moments(m: DataFrame) -> DataFrame:
 # Reports over all joined rows
 
 
-def genre_popularity(joined: DataFrame) -> DataFrame:
+def rated_genre_lists(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
+    """``(user_id, genres, n, s)``: joined rows and their rating sum per user and genre list.
+
+    A user's ratings are summed per genre list before they meet the raters, so a user with a
+    large share of all ratings brings a few rows to that join.  A user registered twice
+    counts twice, as in the joined rows.
+    """
+    listed = (ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+              .join(films.select("movie_id", "genres"), "movie_id"))
+    per_list = listed.groupBy("user_id", "genres").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("s"))
+    registered = group_count(raters.select("user_id"), "user_id", "copies")
+    return per_list.join(registered, "user_id").select(
+        "user_id", "genres", (F.col("n") * F.col("copies")).alias("n"),
+        (F.col("s") * F.col("copies")).alias("s"))
+
+
+def genre_popularity(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """``(genre, numRatings, raters, films, rating)`` per genre piece.
 
-    Rows and rating sums are combined per (genre list, user) and split into
-    genres, then merged per (genre, user): one row per genre and rater,
-    which the final count turns into distinct raters.  Distinct films come
-    the same way from (genre list, film) pairs.  No step holds a genre's
-    rows in one place.
+    The sums per user and genre list are split into genres and merged per
+    (genre, user): one row per genre and rater, which the final count turns
+    into distinct raters.  Distinct films come from the ids of films that a
+    known user rated.  No step holds a genre's rows in one place.
     """
-    per_user = (joined.groupBy("genres", "user_id")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.col("rating").cast("long")).alias("s")))
+    per_user = rated_genre_lists(ratings, raters, films)
+    rated = (ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id")
+             .join(raters.select("user_id"), "user_id", "left_semi").select("movie_id").distinct())
     by_user = (genre_pieces(per_user).groupBy("genre", "user_id")
                .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
                .groupBy("genre")
                .agg(F.sum("n").alias("numRatings"), F.count(F.lit(1)).alias("raters"),
                     F.sum("s").alias("s")))
-    by_film = (genre_pieces(joined.select("genres", "movie_id").distinct())
+    by_film = (genre_pieces(films.select("genres", "movie_id").join(rated, "movie_id"))
                .groupBy("genre").agg(F.countDistinct("movie_id").alias("films")))
     return by_user.join(by_film, "genre").select(
         "genre", "numRatings", "raters", "films",
@@ -384,13 +413,14 @@ def release_year_stats(joined: DataFrame) -> DataFrame:
         "year", "numRatings", "films", "rating", "devRating")
 
 
-def favourite_genre_per_user(joined: DataFrame) -> DataFrame:
+def favourite_genre_per_user(ratings: DataFrame, raters: DataFrame,
+                             films: DataFrame) -> DataFrame:
     """``(user_id, genre, numRatings, share)``: each user's most rated genre.
 
     Counts per (user, genre) are map-side combined; each user then has one
     small row per genre, reduced by a minimum over (-count, genre).
     """
-    per_list = joined.groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
+    per_list = rated_genre_lists(ratings, raters, films).drop("s")
     per_genre = (genre_pieces(per_list)
                  .groupBy("user_id", "genre").agg(F.sum("n").alias("n")))
     best = per_genre.groupBy("user_id").agg(
