@@ -14,21 +14,20 @@ Stateful jobs keep their tables under a folder given by the caller:
   rows twice.
 * ``CurrentRatingsStore`` keeps the latest rating per user and film as
   numbered versions; merging the same drops again gives the same content.
-  A merge touches only the pairs named by the drops: when their key set is
-  small enough to broadcast (checked by counting it), the untouched rows
-  are copied by a map-only anti-join and only the touched rows are
-  reduced, so the stored table is never shuffled.
+  A merge reduces and writes only the pairs named by the drops.  When their key
+  set is small enough to broadcast (checked by counting it), the stored table
+  is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sparktally.functions.drops import file_day_start, fields, lenient_field, \
     parsed_columns, strip_bom
-from sparktally.operators.relational import has_at_most
 
 PARSED_COLUMNS = ["file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
@@ -182,8 +181,10 @@ def latest_snapshot_ratings(snapshot: DataFrame) -> DataFrame:
                        F.lit(None).cast("long").alias("line_no"))
 
 
-# Largest number of changed (user, film) keys a merge broadcasts.
+# Largest number of changed (user, film) keys a merge or a read broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
+# Share of the table's rows that may lie in changes before a merge writes it whole again.
+COMPACT_SHARE = 0.25
 # Largest number of new file names a delta load broadcasts.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -191,69 +192,128 @@ MAX_BROADCAST_FILES = 1_000_000
 class CurrentRatingsStore:
     """The current rating of every (user, film), kept as numbered versions.
 
-    Layout under ``path``: ``data/version=<n>`` holds each version and
-    ``versions`` lists the versions whose data was written completely.
-    Each merge writes version ``n + 1`` next to the earlier ones and then
-    records it, so a reader of version ``n`` is never disturbed and a merge
-    that fails before the record leaves the store as it was; a rerun
-    rewrites the unrecorded version.  Reading returns the newest recorded
-    version, found from the small ``versions`` table without scanning data.
+    Layout under ``path``: ``data/version=<n>`` holds what version ``n`` wrote and
+    ``versions`` lists the versions whose data was written completely.  A merge writes
+    only the pairs named by its drops; a reader takes the last whole version and puts the newest
+    change of each pair in place of its row.  Once the changes add up to
+    ``compact_share`` of the table, the merge writes the table whole, and later reads start
+    from there.  Older versions are kept, so their readers are not disturbed.
+
+    A merge that fails before its record leaves the store as it was, and a rerun rewrites
+    the unrecorded version.
     """
 
+    KEYS = ["user_id", "movie_id"]
+
     def __init__(self, spark: SparkSession, path: str,
-                 max_broadcast_keys: int = MAX_BROADCAST_KEYS):
+                 max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+                 compact_share: float = COMPACT_SHARE):
         self.spark = spark
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
         self.versions_path = f"{self.path}/versions"
         self.max_broadcast_keys = max_broadcast_keys
+        self.compact_share = compact_share
 
-    def version(self) -> int | None:
+    def _last(self) -> Row | None:
         try:
-            row = self.spark.read.parquet(self.versions_path).agg(F.max("version")).first()
+            return self.spark.read.parquet(self.versions_path).orderBy(F.desc("version")).first()
         except AnalysisException:
             return None
-        return None if row is None else row[0]
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v is None:
+    def _last_or_raise(self) -> Row:
+        last = self._last()
+        if last is None:
             raise FileNotFoundError(f"no current-ratings table at {self.path}")
-        return (self.spark.read.parquet(self.data_path).where(F.col("version") == v)
-                .select(*CURRENT_COLUMNS, "file_name", "line_no"))
+        return last
+
+    def version(self) -> int | None:
+        last = self._last()
+        return None if last is None else last.version
+
+    def history(self) -> DataFrame:
+        """``(version, rows, drops)``: the table's rows after each merge and the files it merged."""
+        return self.spark.read.parquet(self.versions_path).select(
+            F.col("version").cast("long").alias("version"), "rows", "drops")
 
-    def _write(self, df: DataFrame, version: int) -> None:
+    def read(self) -> DataFrame:
+        last = self._last_or_raise()
+        return self._resolved(last.version, last.base, last.changed)
+
+    def _keys_side(self, keys: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(keys) if rows <= self.max_broadcast_keys else keys
+
+    def _resolved(self, version: int, base: int, changed: int) -> DataFrame:
+        columns = [*CURRENT_COLUMNS, "file_name", "line_no"]
+        data = self.spark.read.parquet(self.data_path)
+        whole = data.where(F.col("version") == base).select(*columns)
+        if version == base:
+            return whole
+        rest = [c for c in columns if c not in self.KEYS]
+        newest = (data.where((F.col("version") > base) & (F.col("version") <= version))
+                  .groupBy(*self.KEYS).agg(F.max_by(F.struct(*rest), "version").alias("row"))
+                  .select(*self.KEYS, "row.*"))
+        replaced = self._keys_side(newest.select(*self.KEYS), changed)
+        return whole.join(replaced, self.KEYS, "left_anti").unionByName(newest)
+
+    def _write(self, df: DataFrame, version: int, base: int, changed: int,
+               files: DataFrame) -> None:
         (df.select(*CURRENT_COLUMNS, "file_name", "line_no")
          .withColumn("version", F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.data_path))
-        (self.spark.createDataFrame([(version,)], "version int")
+        rows = self._resolved(version, base, changed).count()
+        (files.agg(F.array_sort(F.collect_set("file_name")).alias("drops"))
+         .select(F.lit(version).alias("version"), F.lit(base).alias("base"),
+                 F.lit(changed).cast("long").alias("changed"),
+                 F.lit(rows).cast("long").alias("rows"), "drops")
          .write.mode("append").parquet(self.versions_path))
 
     def initialise(self, snapshot: DataFrame) -> None:
-        """Start the store from a ratings snapshot (one row per user and film)."""
-        self._write(latest_snapshot_ratings(snapshot), 0)
-
-    def merge(self, parsed_drops: DataFrame) -> DataFrame:
-        """Merge parsed drops into a new version and return it."""
-        v = self.version()
-        if v is None:
-            raise FileNotFoundError(f"no current-ratings table at {self.path}")
-        self._write(self._merged(self.read(), parsed_drops), v + 1)
+        """Start the store, or start it anew as its next version, from a ratings snapshot."""
+        version = self.version()
+        version = 0 if version is None else version + 1
+        self._write(latest_snapshot_ratings(snapshot), version, version, 0,
+                    self.spark.createDataFrame([], "file_name string"))
+
+    def merge(self, parsed_drops: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """Merge parsed drops into a new version and return it.
+
+        ``files`` has the column ``file_name`` and names what was delivered, for the record, where
+        that is more than the files with accepted lines.
+        """
+        last, current = self._last_or_raise(), self.read()
+        parsed_drops = parsed_drops.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keys = parsed_drops.select(*self.KEYS).distinct()
+            named = keys.count()
+            keys = self._keys_side(keys, named)
+            merged = upsert_latest_ratings(current.join(keys, self.KEYS, "left_semi"),
+                                           parsed_drops, keep_lineage=True)
+            version, base, changed = last.version + 1, last.base, last.changed + named
+            if changed > self.compact_share * last.rows:
+                merged = current.join(keys, self.KEYS, "left_anti").unionByName(merged)
+                base, changed = version, 0
+            self._write(merged, version, base, changed,
+                        parsed_drops if files is None else files)
+        finally:
+            parsed_drops.unpersist()
         return self.read().select(*CURRENT_COLUMNS)
 
-    def _merged(self, current: DataFrame, parsed_drops: DataFrame) -> DataFrame:
-        keys = ["user_id", "movie_id"]
-        changed = parsed_drops.select(*keys).distinct()
-        if not has_at_most(changed, self.max_broadcast_keys):
-            # Too many changed pairs to broadcast: one shuffled reduction
-            # over the whole table, still combined map-side.
-            return upsert_latest_ratings(current, parsed_drops, keep_lineage=True)
-        changed = F.broadcast(changed)
-        untouched = current.join(changed, keys, "left_anti")
-        touched = current.join(changed, keys, "left_semi")
-        updated = upsert_latest_ratings(touched, parsed_drops, keep_lineage=True)
-        return untouched.unionByName(updated)
+
+def merge_by_month(store: CurrentRatingsStore, drops: DataFrame) -> None:
+    """Merge delivered files month by month, in the order of the month in their names.
+
+    The month is the six digits after the first ``ratings-``; files without one come last.
+    """
+    mark = F.instr("file_name", "ratings-")
+    digits = F.col("file_name").substr(mark + 8, F.lit(6))
+    month = F.when((mark > 0) & digits.rlike(r"\A[0-9]{6}\z"), digits).otherwise("none")
+    dated = drops.withColumn("_month", month)
+    # One value per calendar month, and digits sort before "none".
+    for row in dated.select("_month").distinct().orderBy("_month").collect():
+        files = dated.where(F.col("_month") == row["_month"])
+        store.merge(parse_rating_drops(files), files.select("file_name"))
 
 
 def _empty_parsed(spark: SparkSession) -> DataFrame:

@@ -133,6 +133,36 @@ def test_store_merge_paths_agree(spark, scratch):
     assert (1, 1, 4, 100, "snapshot") in results[0]
 
 
+def test_small_merges_write_only_their_pairs(spark, scratch):
+    snapshot = spark.range(200).selectExpr("id as user_id", "id as movie_id", "3 rating",
+                                           "100L as rated_at")
+    parsed = D.parse_rating_drops(_drops(spark))
+    tables = []
+    for bound, share in ((D.MAX_BROADCAST_KEYS, 1.0), (0, 1.0), (D.MAX_BROADCAST_KEYS, 0.0)):
+        store = D.CurrentRatingsStore(spark, f"{scratch}/changes-{bound}-{share}", bound, share)
+        store.initialise(snapshot)
+        once = sorted(map(tuple, store.merge(parsed, _drops(spark)).collect()))
+        assert sorted(map(tuple, store.merge(parsed, _drops(spark)).collect())) == once
+        assert [tuple(r) for r in store.history().orderBy("version").collect()] == [
+            (0, 200, []), (1, 203, [FILE_A, FILE_B]), (2, 203, [FILE_A, FILE_B])]
+        written = spark.read.parquet(store.data_path).where("version = 2").count()
+        assert written == (3 if share else 203)
+        tables.append(once)
+    assert tables[0] == tables[1] == tables[2]
+
+
+def test_files_are_merged_in_the_order_of_their_months(spark, scratch):
+    names = ["b/ratings-20250201-1", "a/ratings-20250301-1", "c/ratings-20250105-1", "c/other"]
+    drops = _drops(spark, [(name, 1, f"1::1::{n + 1}::5") for n, name in enumerate(names)]
+                   + [("d/ratings-20250107-1", 1, "rejected")])
+    store = D.CurrentRatingsStore(spark, scratch + "/months")
+    store.initialise(spark.createDataFrame(
+        [(1, 1, 3, 1)], "user_id bigint, movie_id bigint, rating int, rated_at bigint"))
+    D.merge_by_month(store, drops)
+    assert [r.drops for r in store.history().orderBy("version").collect()] == [
+        [], [names[2], "d/ratings-20250107-1"], [names[0]], [names[1]], [names[3]]]
+
+
 def test_fast_parse_agrees_with_field_checks(spark):
     # Made-up lines around the edges of the well-formed shape: marks, white
     # space, overflow, non-ASCII digits, signs, empty and extra fields.
