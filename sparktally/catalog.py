@@ -67,7 +67,12 @@ def joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active(spark: SparkSession, folder: str, min_ratings: int = MIN_RATINGS) -> DataFrame:
-    return R.actively_rated(joined(spark, folder), films(spark, folder), min_ratings)
+    return R.actively_rated(joined(spark, folder), films(spark, folder), min_ratings,
+                            R.joined_rows_per_film(*rating_tables(spark, folder)))
+
+
+def rating_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return ratings(spark, folder), raters(spark, folder), films(spark, folder)
 
 
 def active_moments(spark: SparkSession, folder: str, user_keys, film_keys,
@@ -132,6 +137,10 @@ def top_words_per_book(spark, folder):
     return W.top_words_per_book(lines(spark, folder))
 
 
+def characteristic_words_per_book(spark, folder):
+    return W.characteristic_words_per_book(lines(spark, folder))
+
+
 def approx_distinct_words_per_book(spark, folder):
     return W.approx_distinct_words_per_book(lines(spark, folder))
 
@@ -154,7 +163,8 @@ def rating_dims_join(spark, folder):
 
 
 def ratings_with_movie_count(spark, folder):
-    return R.ratings_with_movie_count(joined(spark, folder), films(spark, folder))
+    return R.ratings_with_movie_count(joined(spark, folder), films(spark, folder),
+                                      R.joined_rows_per_film(*rating_tables(spark, folder)))
 
 
 def actively_rated(spark, folder):
@@ -208,7 +218,7 @@ def gender_gap_by_genre(spark, folder):
 
 
 def genre_popularity(spark, folder):
-    return R.genre_popularity(joined(spark, folder))
+    return R.genre_popularity(*rating_tables(spark, folder))
 
 
 def monthly_genre_ratings(spark, folder):
@@ -224,7 +234,7 @@ def release_year_stats(spark, folder):
 
 
 def favourite_genre_per_user(spark, folder):
-    return R.favourite_genre_per_user(joined(spark, folder))
+    return R.favourite_genre_per_user(*rating_tables(spark, folder))
 
 
 def genre_pairs(spark, folder):
@@ -347,6 +357,14 @@ def upsert_latest_ratings(spark, folder):
     return _current_ratings(spark, folder)
 
 
+def current_ratings_history(spark, folder):
+    """What the current-ratings store recorded of one merge per month of delivered files."""
+    store = D.CurrentRatingsStore(spark, scratch_path(spark, "current-ratings"))
+    store.initialise(ratings(spark, folder))
+    D.merge_by_month(store, drops(spark, folder))
+    return store.history()
+
+
 def ratings_by_gender_current(spark, folder):
     current = _current_ratings(spark, folder)
     return R.ratings_by_gender_from_moments(

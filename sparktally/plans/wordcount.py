@@ -129,6 +129,26 @@ def top_words_per_book(lines: DataFrame, k: int = 10, book: str = "book",
     return ranked.select(book, F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def characteristic_words_per_book(lines: DataFrame, k: int = 10, book: str = "book",
+                                  col: str = "line") -> DataFrame:
+    """The ``k`` words that set each book apart: frequent in it, found in few others.
+
+    ``(book, rank, word, count, books_with, score)`` over standard tokens without stop words.
+    The score is ``(1 + ln count) * ln(books / books_with)``; a word of every book scores 0
+    and is left out.  Scores that agree to six decimals are ties, broken by the word.
+    """
+    counts = group_count(tokenize_standard(lines.select(book, col), col), [book, "word"])
+    spread = group_count(counts, "word", "books_with")
+    books = counts.agg(F.count_distinct(book).alias("books"))
+    # An ungrouped aggregate is one row, so this join adds a column and no rows.
+    scored = (counts.join(spread, "word").join(F.broadcast(books))
+              .withColumn("score", (1 + F.log("count")) * F.log(F.col("books") / F.col("books_with")))
+              .withColumn("_score", F.round("score", 6)).where(F.col("_score") > 0))
+    ranked = top_k_per_group(scored, book, [F.desc("_score"), F.asc("word")], k, rank_col="rank")
+    return ranked.select(book, F.col("rank").cast("int").alias("rank"), "word", "count",
+                         "books_with", "score")
+
+
 def approx_distinct_words_per_book(lines: DataFrame, book: str = "book", col: str = "line",
                                    rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct letter tokens per book.
