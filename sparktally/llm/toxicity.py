@@ -35,9 +35,9 @@ _LETTERS = {sign: [(ord(c) - 96, c) for c in letters]
 #: Longer spans are identifiers and the like, not disguised words.
 LONGEST_SPAN = 40
 
-_SIGNS = re.escape("".join(STANDS_FOR))
-_DISGUISED = re.compile(rf"[a-z][{_SIGNS}]|[{_SIGNS}][a-z]|([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!](?:[ .\-_*]+[a-z0-9@$!](?![^\W_])){2,}")
+#: The second sign of a spaced span, with the gap before it: faster to look for than its start.
+_SECOND = re.compile(r"[ .\-_*][a-z0-9@$!](?=[ .\-_*]+[a-z0-9@$!](?![^\W_]))")
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Symbols of the language model: 0 outside words, 1 to 26 a to z, 27 any other letter.
@@ -114,20 +114,49 @@ class Words:
     def __call__(self, text: str) -> set[str]:
         text = text.lower()
         words = set(_WORD.findall(text))
-        spans = {found[0] for found in _SPACED.finditer(text)}
-        end = 0
-        for found in _DISGUISED.finditer(text):
-            if found.start() >= end:  # not in the span before
-                start = end = found.start()
-                while start and not text[start - 1].isspace():
-                    start -= 1
-                while end < len(text) and not text[end].isspace():
-                    end += 1
-                spans.add(text[start:end])
+        spans = _spaced_spans(text) | _disguised_spans(text)
         words.update(self._restore(span) for span in spans if _may_be_word(span))
         return words
 
 
+def _spaced_spans(text: str) -> set[str]:
+    """Runs of at least three single signs with gaps between them."""
+    spans, end = set(), 0
+    for second in _SECOND.finditer(text):
+        start = second.start()
+        while start >= end and text[start] in " .-_*":
+            start -= 1
+        if start >= end and (found := _SPACED.match(text, start)):
+            spans.add(found[0])
+            end = found.end()
+    return spans
+
+
+@lru_cache(maxsize=1)
+def _sign_kinds() -> np.ndarray:
+    """For each character of the basic plane: 1 for a to z, 2 for signs that stand for letters, 4
+    for white space, else 0."""
+    kinds = np.zeros(65536, np.uint8)
+    kinds[ord("a"):ord("z") + 1] = 1
+    kinds[[ord(sign) for sign in STANDS_FOR]] = 2
+    kinds[[code for code in range(65536) if chr(code).isspace()]] = 4
+    return kinds
+
+
+def _disguised_spans(text: str) -> set[str]:
+    """Short pieces between white space with a sign beside a letter, or a letter three times in a row."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _sign_kinds()[np.minimum(codes, 65535)]
+    beside = np.flatnonzero(kinds[1:] + kinds[:-1] == 3)
+    same = codes[1:] == codes[:-1]
+    tripled = [at for at in np.flatnonzero(same[1:] & same[:-1]).tolist() if _WORD.match(text[at])]
+    gaps = np.concatenate([[-1], np.flatnonzero(kinds == 4), [len(text)]])
+    after = np.unique(np.searchsorted(gaps, np.concatenate([beside, np.array(tripled, np.int64)])))
+    starts, ends = gaps[after - 1] + 1, gaps[after]
+    short = ends - starts <= LONGEST_SPAN
+    return {text[start:end] for start, end in zip(starts[short].tolist(), ends[short].tolist())}
+
+
 def _may_be_word(span: str) -> bool:
     """Whether a span is short enough for a word and mostly written in letters and digits."""
     plain = sum(map(str.isalnum, span))
