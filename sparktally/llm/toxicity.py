@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -32,13 +33,15 @@ BETWEEN = frozenset(" .-_*!'\n\t")
 #: Each sign's letters with their symbols, and the letters themselves.
 _LETTERS = {sign: [(ord(c) - 96, c) for c in letters]
             for sign, letters in [*STANDS_FOR.items(), *((c, c) for c in string.ascii_lowercase)]}
-#: Longer spans are identifiers and the like, not disguised words.
-LONGEST_SPAN = 40
+#: Longer spans hardly occur twice, so what they stand for is not kept.
+KEPT_SPAN = 40
 
 _SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!](?:[ .\-_*]+[a-z0-9@$!](?![^\W_])){2,}")
 #: The second sign of a spaced span, with the gap before it: faster to look for than its start.
 _SECOND = re.compile(r"[ .\-_*][a-z0-9@$!](?=[ .\-_*]+[a-z0-9@$!](?![^\W_]))")
 _WORD = re.compile(r"[^\W\d_]+")
+_DOUBLED = re.compile(r"(.)\1+")
+_LONG_RUN = re.compile(r"([^*])\1{3,}")
 
 # Symbols of the language model: 0 outside words, 1 to 26 a to z, 27 any other letter.
 _SYMBOLS = 28
@@ -57,6 +60,10 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
+def _symbol(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter else 0
+
+
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log probability of each symbol after each two others, from all texts."""
     size = _SYMBOLS ** 3
@@ -87,35 +94,92 @@ def restore(span: str, model: list) -> str:
     The path through the lattice keeps the best way to each pair of last letters.  A sign that
     repeats the one before it may stand for nothing.
     """
-    paths, last = {(0, 0): (0.0, "")}, ""
+    paths, last = {(0, 0): (0.0, None)}, ""
     for sign in span:
         letters = _LETTERS.get(sign, ())
-        skipped = sign == last or sign in BETWEEN or not letters
+        other = not letters and sign.isalpha()
+        gap = sign in BETWEEN or not (letters or other)
+        skipped = sign == last or gap
         step: dict = {}
         for (a, b), (score, word) in paths.items():
             after = model[a][b]
-            ways = [((b, k), score + after[k], word + c) for k, c in letters]
+            ways = [((b, k), score + after[k], (word, c)) for k, c in letters]
+            if other:  # two bytes in the language model
+                ways.append(((27, 27), score + after[27] + model[b][27][27], (word, sign)))
             if skipped:
-                ways.append(((a, b), score - 2.0, word))
+                ways.append(((a, b), score - (2.0 if b else 0.0), word))
             for state, value, spelled in ways:
                 if state not in step or value > step[state][0]:
                     step[state] = (value, spelled)
         paths, last = step, sign
-    return max((score + model[a][b][0], word) for (a, b), (score, word) in paths.items())[1]
+    ends = [(score + (model[a][b][0] if b else 0.0), word) for (a, b), (score, word) in paths.items()]
+    word, found = max(ends, key=lambda end: end[0])[1], []
+    while word:
+        word, letter = word
+        found.append(letter)
+    return "".join(reversed(found))
+
+
+def _any_spelling(words: list[str]) -> re.Pattern:
+    """Finds each of ``words`` in a span, however disguised, as the group with its number.
+
+    Letters may be repeated, apart or written as other signs, and a star hides any but the first.
+    """
+    signs = {c: c + "".join(s for s, letters in STANDS_FOR.items() if c in letters and s != "*")
+             for c in string.ascii_lowercase}
+
+    def spelled(word: str) -> str:
+        kinds = [f"[{re.escape(signs.get(c, c))}]+" for c in word]
+        return r"[ .\-_']*".join([kinds[0], *[rf"(?:{kind}|\*)" for kind in kinds[1:]]])
+
+    return re.compile(r"(?<![^\W_])(?:" + "|".join(f"({spelled(word)})" for word in words) + r")(?![^\W_])")
 
 
 class Words:
-    """Distinct lower-cased words of a text, in plain and in restored spelling."""
+    """Distinct lower-cased words of a text, in plain and in restored spelling.
+
+    The words in ``known`` are found in disguised spans even where another reading is more likely.
+    """
 
-    def __init__(self, model: np.ndarray):
-        table = model.tolist()
-        self._restore = lru_cache(maxsize=50_000)(lambda span: restore(span, table))
+    def __init__(self, model: np.ndarray, known: Sequence[str] = ()):
+        self._model = model.tolist()
+        self._known = sorted(known, key=len, reverse=True)
+        self._spelled = _any_spelling(self._known) if known else None
+        self._restored = lru_cache(maxsize=50_000)(self._restore)
+        self._single = lru_cache(maxsize=200_000)(self._undoubled)
 
     def __call__(self, text: str) -> set[str]:
         text = text.lower()
         words = set(_WORD.findall(text))
-        spans = _spaced_spans(text) | _disguised_spans(text)
-        words.update(self._restore(span) for span in spans if _may_be_word(span))
+        words.update(list(map(self._single, words)))
+        for span in _spaced_spans(text) | _disguised_spans(text):
+            # A long run of one sign says no more than a short one, except how many letters stars hide.
+            span = _LONG_RUN.sub(r"\1\1\1", span)
+            words.update((self._restored if len(span) <= KEPT_SPAN else self._restore)(span))
+        return words
+
+    def _undoubled(self, word: str) -> str:
+        """The word with each repeated letter once or twice, whichever is more likely.
+
+        The letters on both sides decide, so this is what the lattice finds, without the other signs.
+        """
+        def letters(run: re.Match) -> str:
+            a, b, c = (_symbol(word[at:at + 1]) for at in (run.start() - 1, run.start(), run.end()))
+            after = self._model[a][b]
+            return run[1] if after[c] - 2.0 > after[b] + self._model[b][b][c] else 2 * run[1]
+
+        return _DOUBLED.sub(letters, word)
+
+    def _restore(self, span: str) -> list[str]:
+        """The span read as one word, and the known words in it."""
+        words = [restore(span, self._model)]
+        if self._spelled:
+            spaced = _SPACED.fullmatch(span) is not None
+            for found in self._spelled.finditer(span):
+                word = self._known[found.lastindex - 1]
+                # Three letters in a row are part of many spaced words.
+                if any(map(str.isalpha, found[0])) and (len(word) > 3 or not spaced or found[0] == span):
+                    words.append(word)
         return words
 
 
@@ -144,7 +208,7 @@ def _sign_kinds() -> np.ndarray:
 
 
 def _disguised_spans(text: str) -> set[str]:
-    """Short pieces between white space with a sign beside a letter, or a letter three times in a row."""
+    """Pieces between white space with a sign beside a letter, or a letter three times in a row."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = _sign_kinds()[np.minimum(codes, 65535)]
     beside = np.flatnonzero(kinds[1:] + kinds[:-1] == 3)
@@ -153,14 +217,7 @@ def _disguised_spans(text: str) -> set[str]:
     gaps = np.concatenate([[-1], np.flatnonzero(kinds == 4), [len(text)]])
     after = np.unique(np.searchsorted(gaps, np.concatenate([beside, np.array(tripled, np.int64)])))
     starts, ends = gaps[after - 1] + 1, gaps[after]
-    short = ends - starts <= LONGEST_SPAN
-    return {text[start:end] for start, end in zip(starts[short].tolist(), ends[short].tolist())}
-
-
-def _may_be_word(span: str) -> bool:
-    """Whether a span is short enough for a word and mostly written in letters and digits."""
-    plain = sum(map(str.isalnum, span))
-    return len(span) <= LONGEST_SPAN and 2 * plain >= sum(c not in " .-_" for c in span)
+    return {text[start:end] for start, end in zip(starts.tolist(), ends.tolist())}
 
 
 def _terms(word: str) -> list[int]:
@@ -196,17 +253,21 @@ def _toxic_terms(texts: list[np.ndarray], names: np.ndarray, clean: np.ndarray,
         open_[best] = False
 
 
+def _word_value(terms: dict[int, float], word: str) -> float:
+    return max((terms.get(t, 0.0) for t in _terms(word)), default=0.0)
+
+
 class ToxicityModel:
-    """The character model and the terms that mark toxic texts."""
+    """The character model, the terms that mark toxic texts, and the words they mark by themselves."""
 
-    def __init__(self, characters: np.ndarray, terms: dict[int, float], base: float):
-        self.characters, self.terms, self.base = characters, terms, base
+    def __init__(self, characters: np.ndarray, terms: dict[int, float], base: float,
+                 words: Sequence[str] = ()):
+        self.characters, self.terms, self.base, self.words = characters, terms, base, words
 
     def scorer(self):
         """A function from texts to scores from 0 to 1."""
-        words_of = Words(self.characters)
-        value = lru_cache(maxsize=200_000)(
-            lambda word: max((self.terms.get(t, 0.0) for t in _terms(word)), default=0.0))
+        words_of = Words(self.characters, self.words)
+        value = lru_cache(maxsize=200_000)(lambda word: _word_value(self.terms, word))
 
         def score(texts: list[str]):
             out = []
@@ -260,7 +321,15 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, sample: int = 12_
     places = [np.flatnonzero(np.isin(names, t, assume_unique=True)) for t in toxic]
     found = _toxic_terms(places, names, clean, least)
     missed = sum(not any(x in found for x in names[place].tolist()) for place in places)
-    return ToxicityModel(characters, found, min(0.4, missed / chosen.count()))
+
+    def marked_words():
+        return lambda texts: ([[word for word in set(_WORD.findall(text.lower()))
+                                if _word_value(found, word) >= 0.5] for text in texts],)
+
+    marked = map_texts(chosen.where("toxic = 1"), marked_words, "words array<string>", keep=())
+    words = [row["word"] for row in marked.select(F.explode("words").alias("word")).groupBy("word")
+             .count().where(F.col("count") >= least).collect()]
+    return ToxicityModel(characters, found, min(0.4, missed / chosen.count()), words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep=("doc_id",),
