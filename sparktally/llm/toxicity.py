@@ -41,6 +41,7 @@ _SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!](?:[ .\-_*]+[a-z0-9@$!](?![^\W_])){
 _SECOND = re.compile(r"[ .\-_*][a-z0-9@$!](?=[ .\-_*]+[a-z0-9@$!](?![^\W_]))")
 _WORD = re.compile(r"[^\W\d_]+")
 _DOUBLED = re.compile(r"(.)\1+")
+_PARTS = re.compile(r"[^\W_][\W_]+[^\W_]")
 _LONG_RUN = re.compile(r"([^*])\1{3,}")
 
 # Symbols of the language model: 0 outside words, 1 to 26 a to z, 27 any other letter.
@@ -88,18 +89,22 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((triples + 5 * pairs) / (triples.sum(axis=2, keepdims=True) + 5))
 
 
-def restore(span: str, model: list) -> str:
+def restore(span: str, model: list, apart: bool = False) -> str:
     """The most likely plain spelling of a disguised, lower-cased span.
 
     The path through the lattice keeps the best way to each pair of last letters.  A sign that
-    repeats the one before it may stand for nothing.
+    repeats the one before it may stand for nothing.  With ``apart``, signs between letters may
+    also end a word, and the words come back with blanks between them.
     """
+    # Where every letter stands alone, a single gap says nothing about where words end.
+    free = apart and _SPACED.fullmatch(span) is not None
     paths, last = {(0, 0): (0.0, None)}, ""
     for sign in span:
         letters = _LETTERS.get(sign, ())
         other = not letters and sign.isalpha()
         gap = sign in BETWEEN or not (letters or other)
         skipped = sign == last or gap
+        loss = 0.0 if free and gap and last not in BETWEEN else 2.0
         step: dict = {}
         for (a, b), (score, word) in paths.items():
             after = model[a][b]
@@ -107,7 +112,9 @@ def restore(span: str, model: list) -> str:
             if other:  # two bytes in the language model
                 ways.append(((27, 27), score + after[27] + model[b][27][27], (word, sign)))
             if skipped:
-                ways.append(((a, b), score - (2.0 if b else 0.0), word))
+                ways.append(((a, b), score - (loss if b else 0.0), word))
+            if apart and gap and b:
+                ways.append(((b, 0), score + after[0], (word, " ")))
             for state, value, spelled in ways:
                 if state not in step or value > step[state][0]:
                     step[state] = (value, spelled)
@@ -171,8 +178,10 @@ class Words:
         return _DOUBLED.sub(letters, word)
 
     def _restore(self, span: str) -> list[str]:
-        """The span read as one word, and the known words in it."""
+        """The span read as one word and, if it has gaps, as several, and the known words in it."""
         words = [restore(span, self._model)]
+        if _PARTS.search(span):
+            words += restore(span, self._model, apart=True).split()
         if self._spelled:
             spaced = _SPACED.fullmatch(span) is not None
             for found in self._spelled.finditer(span):

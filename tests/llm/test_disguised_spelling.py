@@ -46,3 +46,18 @@ def test_insults_are_found_in_long_signed_and_doubled_spelling(score, text):
     "you are there", "good food class letter", "5****", "**good** - food!!", "class1c a5", "x1" * 4000])
 def test_plain_texts_with_signs_stay_clean(score, text):
     assert score(text) < 0.5
+
+
+@pytest.mark.parametrize("text", [
+    "He is a m o r o n", "y o u m o r o n", "I  i d i o t", "h e i s a n i d i o t a n d i k n o w t h e g a r d e n"])
+def test_spaced_insults_are_found_beside_other_single_letters(score, text):
+    assert score(text) >= 0.5
+
+
+def test_gaps_may_end_words(score):
+    assert score("c l a s s") < 0.5
+    # In this model any letter is as likely as any other, but words end after "on".
+    model = [[[-3.0] * 28 for _ in range(28)] for _ in range(28)]
+    model[15][14] = [-0.1, *[-9.0] * 27]
+    assert T.restore("o n t o p", model, apart=True) == "on top"
+    assert T.restore("o n t o p", model) == "ontop"
