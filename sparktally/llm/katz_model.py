@@ -1,19 +1,17 @@
-"""Score texts with a word bigram model that backs off the way Katz describes.
+"""Score texts with an n-gram model of words that backs off the way Katz describes.
 
 Counts up to five are discounted by the Good-Turing estimate.  What that frees in a context is
-shared among the words never seen after it, in proportion to their own probability, so that
-the probabilities after every context add up to one.
+shared among the words never seen after it, in proportion to their probability after the context
+without its first word, and so on down to single words, so that the probabilities after every
+context add up to one.
 
-A corpus has far more pairs of words than documents, so pairs are never rows.  Documents are
-stored in blocks of coded tokens.  Each block asks for the counts of its distinct words, and
-then of its distinct pairs, in tables partitioned by ranges of hashes: a partition adds up
-what all blocks hold of its range and answers every block in the order it asked.
+The model is a set of tables, one row per n-gram and one per context, and texts are scored by joins
+with them.  Rows are spread by whole n-grams, so that a frequent context is shared by many tasks.
 """
 
 from __future__ import annotations
 
-import uuid
-import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,46 +23,15 @@ from pyspark.sql import functions as F
 
 from sparktally.llm.tables import written
 from sparktally.llm.text_batches import bound_batches
-from sparktally.session import scratch_path
 
-#: Text in one block, in bytes.
-BLOCK_BYTES = 14_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+#: Types that an estimate of a discount needs at least; one chance repetition says little.
+RELIABLE = 10
 #: Word hashes that a task keeps.
 CACHED_WORDS = 200_000
 
 
-def _pack(values: np.ndarray, kind: str = "<u4") -> bytes:
-    """Numbers with their first bytes together, then their second ones, compressed."""
-    values = np.ascontiguousarray(values, kind)
-    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(
-        np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
-
-
-def _shorten(keys: np.ndarray) -> bytes:
-    """The upper 48 bits of hashes, enough to tell apart the words after one context."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
-
-
-def _lengthen(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // 6, 8), np.uint8)
-    keys[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return keys.view(np.uint64).reshape(-1)
-
-
-def _rows(batches):
-    """Blocks one at a time, as a batch of them may be large."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -73,141 +40,79 @@ class _WordHashes(dict):
         return value
 
 
-#: The token after the last word of a text; no word is empty.
+#: The token after the last word of a text, and before its first one; no word is empty.
 END = xxhash.xxh3_64_intdigest(b"")
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> DataFrame:
-    """Rows ``(block, doc_ids, held_out, sizes, words, tokens)``, stored in buckets by block."""
+def coded_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """Stored rows ``(row, doc_id, held_out, n_tokens, words)``; ``words`` holds 8 bytes a token.
+
+    Tokens are runs of characters other than ASCII white space, with A-Z lower-cased, and one end.
+    """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = rows.schema["doc_id"].dataType
 
     def run(batches):
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        hashes, number = _WordHashes(), TaskContext.get().partitionId() << 32
-        ids, held, sizes, tokens, size = [], [], [], [], 0
-
-        def block():
-            words, place, counts = np.unique(np.concatenate(tokens), return_inverse=True,
-                                             return_counts=True)
-            order = np.argsort(-counts)  # frequent words get small numbers
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([ids], pa.list_(to_arrow_type(id_type))),
-                 pa.array([held]), pa.array([sizes], pa.list_(pa.int32())),
-                 pa.array([words[order].tobytes()]), pa.array([_pack(rank[place])])],
-                names=["block", "doc_ids", "held_out", "sizes", "words", "tokens"])
-
+        hashes, row = _WordHashes(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for doc_id, out, text in zip(*(batch.column(i) for i in range(3))):
+            coded = []
+            for text in batch.column(2):
                 words = text.as_buffer().to_pybytes().lower().split()
                 found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                tokens.append(np.append(found, np.uint64(END)))
-                ids.append(doc_id.as_py())
-                held.append(out.as_py())
-                sizes.append(len(words) + 1)
-                size += len(text.as_buffer())
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    ids, held, sizes, tokens, size = [], [], [], [], 0
-                    number += 1
-        if ids:
-            yield block()
-
-    # With fewer buckets than shuffle partitions, a join would shuffle the blocks after all.
-    buckets = max(32, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    (rows.mapInArrow(run, f"block long, doc_ids array<{id_type.simpleString()}>, "
-                          "held_out array<boolean>, sizes array<int>, words binary, tokens binary")
-     .write.bucketBy(buckets, "block").option("path", scratch_path(docs.sparkSession, "text-blocks"))
-     .saveAsTable(name))
-    return docs.sparkSession.table(name)
-
-
-class _Block:
-    """The tokens of a block and what is known about them."""
-
-    def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = _unpack(row["tokens"]).astype(np.int64)
-        self.sizes = np.asarray(row["sizes"], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.training = np.repeat(~np.asarray(row["held_out"], bool), self.sizes)
-        self.order = np.argsort(self.words)  # in which words are asked for
-
-    def word_counts(self) -> np.ndarray:
-        return np.bincount(self.tokens, self.training, len(self.words)).astype(np.int64)
-
-    def pairs(self):
-        """Distinct pairs by the hash of the first word: contexts, words, training counts and
-        the pair at every token.  A text begins in the context of the end of another."""
-        place = np.empty(len(self.order), np.int64)
-        place[self.order] = np.arange(len(self.order))
-        before = np.roll(self.tokens, 1)
-        before[self.starts] = np.flatnonzero(self.words == np.uint64(END))[0]
-        codes, pair = np.unique(place[before] * len(self.words) + self.tokens, return_inverse=True)
-        return (codes // len(self.words), codes % len(self.words),
-                np.bincount(pair, self.training, len(codes)), pair)
-
-    def answers(self, replies: list, field: str, kind: str = "<u4") -> np.ndarray:
-        """What the partitions answered, in the order of the hashes."""
-        replies = sorted(replies, key=lambda r: r["part"])
-        return np.concatenate([_unpack(r[field], kind) for r in replies])
-
-
-def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where sorted hashes pass from one partition to the next."""
-    limits = np.array([2 ** 64 * i // parts for i in range(1, parts)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
-
-
-def _asked(blocks: DataFrame, requests, parts: int, columns: str) -> DataFrame:
-    """Rows ``(part, block, ...)`` with what each block asks of each partition."""
-    names = ["part", "block", *[c.split()[0] for c in columns.split(",")]]
+                coded.append(np.append(found, np.uint64(END)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(coded))), batch.column(0), batch.column(1),
+                 pa.array([len(c) // 8 for c in coded], pa.int64()), pa.array(coded, pa.binary())],
+                names=["row", "doc_id", "held_out", "n_tokens", "words"])
+            row += len(coded)
 
-    def run(batches):
-        for row in _rows(batches):
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(names, (part, row["block"], *values)))
-                 for part, values in enumerate(requests(_Block(row), row))])
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return written(rows.mapInArrow(run, f"row long, doc_id {id_type}, held_out boolean, n_tokens long, "
+                                        "words binary"), "coded-texts")
 
-    return blocks.mapInArrow(run, f"part long, block long, {columns}")
 
+def _names(order: int) -> list[str]:
+    """Columns of an n-gram, named by how far each word is from the last one."""
+    return [f"w{back}" for back in reversed(range(order))]
 
-def _with_replies(blocks: DataFrame, **replies: DataFrame) -> DataFrame:
-    """Blocks with the answers to them; the stored blocks are not shuffled."""
-    for name, rows in replies.items():
-        answer = F.struct(*[c for c in rows.columns if c not in ("block", "stats")])
-        blocks = blocks.join(rows.groupBy("block").agg(F.collect_list(answer).alias(name))
-                             .hint("merge"), "block")
-    return blocks
 
+def _grams(texts: DataFrame, order: int) -> DataFrame:
+    """One row per token with the words before it."""
+    names = ["row", *_names(order)]
+    start = np.full(order - 1, END, np.uint64).view(np.int64)
 
-def _count_stats(counts: np.ndarray) -> list[int]:
-    """How many types occur once to six times, how many in all, and their total."""
-    seen = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    return [*seen[1:DISCOUNTED + 2].tolist(), int((counts > 0).sum()), int(counts.sum())]
+    def run(batches):
+        for batch in batches:
+            for row, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens = np.concatenate([start, np.frombuffer(words.as_buffer(), np.int64)])
+                size = len(tokens) - order + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(size, row)), *[pa.array(tokens[i:i + size]) for i in range(order)]],
+                    names=names)
+
+    return texts.select("row", "words").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def _totals(replies: DataFrame) -> list[int]:
-    return [x or 0 for x in replies.agg(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).first()]
+def _count_stats(counts: DataFrame) -> list[int]:
+    """How many types occur once to six times, how many in all, and their total."""
+    few = [F.count_if(F.col("count") == r) for r in range(1, DISCOUNTED + 2)]
+    return [x or 0 for x in counts.agg(*few, F.count("*"), F.sum("count")).first()]
 
 
 def discounts(seen: list[int]) -> np.ndarray:
     """Factor for each count up to five; ``seen[r - 1]`` types occur r times.
 
-    Where the Good-Turing estimate is not between 0 and 1, as in small corpora, half an occurrence
-    is taken off.
+    Where the Good-Turing estimate is not between 0 and 1, or rests on fewer than ``RELIABLE`` types, as
+    in small corpora, half an occurrence is taken off.
     """
     factors = np.ones(DISCOUNTED + 1)
     tail = (DISCOUNTED + 1) * seen[DISCOUNTED] / max(1, seen[0])
     for r in range(1, DISCOUNTED + 1):
         estimate = (r + 1) * seen[r] / (r * max(1, seen[r - 1]))
         factor = (estimate - tail) / (1 - tail) if tail < 1 else 0
-        factors[r] = factor if 0 < factor < 1 else (r - 0.5) / r
+        factors[r] = factor if 0 < factor < 1 and seen[r] >= RELIABLE else (r - 0.5) / r
     return factors
 
 
@@ -226,117 +131,108 @@ class WordProbabilities:
         return np.where(counts > 0, factor * counts / self.total, self.unknown)
 
 
+def _factor(factors: np.ndarray) -> Column:
+    """The discount factor for the column ``count``."""
+    few = F.array(*map(F.lit, factors[1:].tolist()))
+    return F.when(F.col("count") <= DISCOUNTED, F.get(few, F.col("count").cast("int") - 1)).otherwise(1.0)
+
+
+@dataclass
+class KatzModel:
+    """Tables by order, from 1.
+
+    ``grams`` has ``(words, count, prob, word_count)``, the last being the count of the last word by itself;
+    ``contexts`` has ``(words, backoff)`` from order 2 on.
+    """
+
+    order: int
+    grams: dict[int, DataFrame]
+    contexts: dict[int, DataFrame]
+    unknown: float
+    distinct: int
+    total: int
+
+
+def train_katz_model(texts: DataFrame, order: int = 3) -> KatzModel:
+    """Count the n-grams of coded texts up to ``order`` words, and weigh every context.
+
+    All words that the texts do not hold count as one word.
+    """
+    counts = {order: written(_grams(texts, order).groupBy(_names(order)).count(), f"counts-{order}")}
+    for n in range(order - 1, 0, -1):
+        counts[n] = written(counts[n + 1].groupBy(_names(n)).agg(F.sum("count").alias("count")), f"counts-{n}")
+    stats = _count_stats(counts[1])
+    probability = WordProbabilities(stats)
+    single = F.pandas_udf(lambda count: pd.Series(probability(count.to_numpy())), "double")
+    grams = {1: written(counts[1].select("w0", "count", single("count").alias("prob"),
+                                         F.col("count").alias("word_count")), "grams-1")}
+    contexts = {}
+    for n in range(2, order + 1):
+        words, factor = _names(n), _factor(discounts(_count_stats(counts[n])))
+        lower = grams[n - 1].select(*words[1:], F.col("prob").alias("lower"), "word_count")
+        known = written(counts[n].join(lower, words[1:]), f"known-{n}")
+        freed = F.sum((1 - factor) * F.col("count"))
+        # A context whose n-grams are all frequent counts as followed once by something new.
+        extra = F.when(F.col("freed") > 0, 0).otherwise(1)
+        weighed = written(
+            known.groupBy(words[:-1]).agg(F.sum("count").alias("seen"), freed.alias("freed"),
+                                          F.sum("lower").alias("mass"))
+            .select(*words[:-1], (F.col("seen") + extra).alias("size"),
+                    ((F.col("freed") + extra) / (F.col("seen") + extra)
+                     / F.greatest(F.lit(1e-9), 1 - F.col("mass"))).alias("backoff")), f"contexts-{n}")
+        grams[n] = written(known.join(weighed.drop("backoff"), words[:-1]).select(
+            *words, "count", (factor * F.col("count") / F.col("size")).alias("prob"), "word_count"), f"grams-{n}")
+        contexts[n] = weighed.drop("size")
+    return KatzModel(order, grams, contexts, probability.unknown, stats[-2], stats[-1])
+
+
+def score_coded_texts(texts: DataFrame, model: KatzModel) -> DataFrame:
+    """Rows ``(row, n_known, base_score, score)`` for coded texts, whether the model knows them or not.
+
+    Each token is looked up with all the words before it that the model uses.  Tokens not found so take
+    the weight of their context and are looked up again with one word less.
+    """
+    count = F.coalesce("word_count", F.lit(0))
+    base = F.log10((count + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
+    open_ = _grams(texts, model.order).withColumn("weight", F.lit(0.0))
+    sums = []
+    for n in range(model.order, 0, -1):
+        words = _names(n)
+        looked = open_.join(model.grams[n].drop("count"), words, "left")
+        found = F.col("prob").isNotNull() if n > 1 else F.lit(True)
+        prob = F.coalesce("prob", F.lit(model.unknown))
+        # What is found needs one row per text, and what is not keeps its words.
+        kept = [F.when(~found, F.col(word)).alias(word) for word in words]
+        looked = written(looked.select("row", *kept, "weight", found.alias("found"),
+                                       F.when(found, F.log10(prob)).alias("log"),
+                                       F.when(found, base).alias("base"), (count > 0).cast("long").alias("known"))
+                         .groupBy("row", "found", *words)
+                         .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"), F.sum("log").alias("log"),
+                              F.sum("base").alias("base"), F.sum("known").alias("known")), f"looked-up-{n}")
+        sums.append(looked.where("found").select("row", "known", "base", (F.col("weight") + F.col("log")).alias("score")))
+        if n > 1:
+            step = F.log10(F.coalesce("backoff", F.lit(1.0)))
+            open_ = (looked.where("not found").join(model.contexts[n], words[:-1], "left")
+                     .select("row", *words[1:], F.explode(F.array_repeat(
+                         F.col("weight") / F.col("n") + step, F.col("n").cast("int"))).alias("weight")))
+    total = sums[0]
+    for more in sums[1:]:
+        total = total.union(more)
+    return total.groupBy("row").agg(F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
+                                    F.sum("score").alias("score"))
+
+
 def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                parts: int = 64) -> DataFrame:
+                order: int = 3) -> DataFrame:
     """Score every text of ``docs`` by a model of those that are not ``held_out``.
 
-    Tokens are runs of characters other than ASCII white space, with A-Z lower-cased, and one end.
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``: the
     number of tokens, how many of them training texts hold, the tokens of all training texts, and
     the text's log10 probability by single words with half a count added and by the model.  A null text
-    counts as empty.  All words unknown to the training texts count as one word.  Raise ``parts``
-    with the corpus, so that one part's share of the distinct pairs fits a task.
+    counts as empty.
     """
-    bound_batches(docs.sparkSession)
-    blocks = _blocks(docs, id_col, text_col, held_out)
-
-    def ask_words(block: _Block, _row):
-        keys, counts = block.words[block.order], block.word_counts()[block.order]
-        cuts = _ranges(keys, parts)
-        return ((keys[a:b].tobytes(), _pack(counts[a:b])) for a, b in zip(cuts, cuts[1:]))
-
-    def answer_words(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"]]
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, np.concatenate([_unpack(n) for n in asked["counts"]])).astype(np.int64)
-        cuts = np.cumsum([0, *map(len, keys)])
-        return pd.DataFrame({"block": asked["block"], "part": asked["part"],
-                             "counts": [_pack(total[place[a:b]]) for a, b in zip(cuts, cuts[1:])],
-                             "stats": [_count_stats(total), *[None] * (len(asked) - 1)]})
-
-    words = written(_asked(blocks, ask_words, parts, "keys binary, counts binary").groupBy("part")
-                    .applyInPandas(answer_words, "block long, part long, counts binary, "
-                                                 "stats array<long>"), "word-counts")
-    word_stats = _totals(words)
-    probability = WordProbabilities(word_stats)
-
-    def known_counts(block: _Block, row) -> np.ndarray:
-        counts = np.empty(len(block.words), np.int64)
-        counts[block.order] = block.answers(row["words_known"], "counts")
-        return counts
-
-    def ask_pairs(block: _Block, row):
-        contexts, second, counts, _ = block.pairs()
-        keys, known = block.words[block.order], known_counts(block, row)
-        first, runs = np.unique(contexts, return_counts=True)
-        cuts = _ranges(keys[first], parts)
-        ends = np.concatenate([[0], np.cumsum(runs)])[cuts]
-        for a, b, c, d in zip(cuts, cuts[1:], ends, ends[1:]):
-            yield (keys[first[a:b]].tobytes(), _pack(runs[a:b]), _shorten(block.words[second[c:d]]),
-                   _pack(counts[c:d]), _pack(known[second[c:d]]))
-
-    def answer_pairs(asked: pd.DataFrame) -> pd.DataFrame:
-        firsts = [np.frombuffer(k, np.uint64) for k in asked["contexts"]]
-        runs = [_unpack(r) for r in asked["runs"]]
-        _, context = np.unique(np.concatenate(firsts), return_inverse=True)
-        owner = np.repeat(context, np.concatenate(runs))
-        second = np.concatenate([_lengthen(k) for k in asked["keys"]])
-        mixed = (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ second
-        _, example, pair = np.unique(mixed, return_index=True, return_inverse=True)
-        counts = np.bincount(pair, np.concatenate([_unpack(n) for n in asked["counts"]])).astype(np.int64)
-        known = np.concatenate([_unpack(n) for n in asked["known"]])[example].astype(np.int64)
-        seen, n = counts > 0, context.max(initial=-1) + 1
-        mass = np.bincount(owner[example][seen], probability(known[seen]), n)
-        rare = seen & (counts <= DISCOUNTED)
-        few = np.bincount(owner[example][rare] * DISCOUNTED + counts[rare] - 1,
-                          minlength=n * DISCOUNTED).reshape(-1, DISCOUNTED)
-        at, to = np.cumsum([0, *map(len, firsts)]), np.cumsum([0, *[int(r.sum()) for r in runs]])
-        return pd.DataFrame({
-            "block": asked["block"], "part": asked["part"],
-            "counts": [_pack(counts[pair[a:b]]) for a, b in zip(to, to[1:])],
-            "few": [_pack(few[context[a:b]].reshape(-1)) for a, b in zip(at, at[1:])],
-            "mass": [_pack(mass[context[a:b]], "<f4") for a, b in zip(at, at[1:])],
-            "stats": [_count_stats(counts), *[None] * (len(asked) - 1)]})
-
-    pairs = written(
-        _asked(_with_replies(blocks, words_known=words), ask_pairs, parts,
-               "contexts binary, runs binary, keys binary, counts binary, known binary")
-        .groupBy("part").applyInPandas(answer_pairs, "block long, part long, counts binary, few binary, "
-                                                     "mass binary, stats array<long>"), "pair-counts")
-    factors = discounts(_totals(pairs))
-    distinct, total = word_stats[-2:]
-    id_type = docs.schema[id_col].dataType
-
-    def score(batches):
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        for row in _rows(batches):
-            block = _Block(row)
-            counts = known_counts(block, row)
-            contexts, second, _, pair = block.pairs()
-            seen = block.answers(row["pairs_known"], "counts").astype(np.int64)
-            few = block.answers(row["pairs_known"], "few").reshape(-1, DISCOUNTED)
-            mass = block.answers(row["pairs_known"], "mass", "<f4").astype(float)
-            _, context = np.unique(contexts, return_inverse=True)
-            freed = few @ ((1 - factors[1:]) * np.arange(1, DISCOUNTED + 1))
-            # A context whose pairs are all frequent counts as followed once by something new.
-            extra = np.where(freed > 0, 0, 1)
-            size = np.maximum(1, counts[block.order][contexts] + extra[context])
-            single = probability(counts[second])
-            backoff = ((freed + extra)[context] / size) / np.maximum(1e-9, 1 - mass[context])
-            backoff = np.where(counts[block.order][contexts] > 0, backoff, 1.0)
-            factor = np.where(seen <= DISCOUNTED, factors[np.minimum(seen, DISCOUNTED)], 1.0)
-            value = np.log10(np.where(seen > 0, factor * seen / size, backoff * single))
-            base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-            add = lambda values: np.add.reduceat(values, block.starts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], to_arrow_type(id_type)),
-                 pa.array(row["held_out"]), pa.array(block.sizes),
-                 pa.array(add((counts > 0).astype(np.int64)[block.tokens])),
-                 pa.array(np.full(len(block.sizes), total)),
-                 pa.array(add(base[block.tokens])), pa.array(add(value[pair]))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return _with_replies(blocks, words_known=words, pairs_known=pairs).mapInArrow(
-        score, f"doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+    texts = coded_texts(docs, held_out, id_col, text_col)
+    model = train_katz_model(texts.where("not held_out"), order)
+    return texts.drop("words").join(score_coded_texts(texts, model), "row").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")

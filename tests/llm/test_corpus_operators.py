@@ -58,7 +58,7 @@ def _operators(spark):
         "digests": lambda d: DigestIndex(spark, scratch_path(spark, "index")).deduplicate(d),
         "near": near_duplicates.near_duplicates,
         "shards": lambda d: sharding.shard_documents(d, [1, 2, 1]),
-        "katz": lambda d: katz_model.katz_scores(d, never, parts=3),
+        "katz": lambda d: katz_model.katz_scores(d, never),
         "bpe": lambda d: byte_bpe.encode_texts(d, ranks, decode=True),
         "language": lambda d: language_id.identify_languages(d, language_id.train_language_model(d)),
         "toxicity": lambda d: toxicity.score_toxicity(d, toxicity.train_toxicity_model(
@@ -193,7 +193,7 @@ def test_katz_probabilities_add_up_to_one(spark):
     # Texts of one word after the same context; the last word is unknown.
     probes = [(1000 + i, w) for i, w in enumerate([*vocabulary, "unheard"])]
     docs = spark.createDataFrame([*enumerate(texts), *probes], "doc_id long, text string")
-    rows = {r["doc_id"]: r for r in katz_model.katz_scores(docs, F.col("doc_id") >= 60, parts=3).collect()}
+    rows = {r["doc_id"]: r for r in katz_model.katz_scores(docs, F.col("doc_id") >= 60).collect()}
     # P(word) P(end | word) for a text; the end after each word is scored on its own below.
     ends = Counter(t.split()[-1] for t in texts)
     assert rows[1000 + len(vocabulary)]["n_known"] == 1
@@ -203,9 +203,66 @@ def test_katz_probabilities_add_up_to_one(spark):
     assert sum(rows[i]["score"] for i in range(60)) > sum(rows[i]["base_score"] for i in range(60))
 
 
+def _plain_katz(texts, order):
+    """The model in plain Python: a function from a context and a word to a probability."""
+    counts = {n: Counter() for n in range(1, order + 1)}
+    for text in texts:
+        tokens = ["</s>"] * (order - 1) + text.split() + ["</s>"]
+        for at in range(order - 1, len(tokens)):
+            for n in counts:
+                counts[n][tuple(tokens[at - n + 1:at + 1])] += 1
+    stats = {n: [*[sum(c == r for c in seen.values()) for r in range(1, 7)], len(seen), sum(seen.values())]
+             for n, seen in counts.items()}
+    single = katz_model.WordProbabilities(stats[1])
+    factors = {n: [*katz_model.discounts(stats[n]), *[1.0] * 10_000] for n in counts}
+
+    def probability(context, word):
+        n = len(context) + 1
+        if n == 1:
+            return float(single(np.array([counts[1][(word,)]]))[0])
+        after = {gram[-1]: c for gram, c in counts[n].items() if gram[:-1] == context}
+        if not after:
+            return probability(context[1:], word)
+        freed = sum((1 - factors[n][c]) * c for c in after.values())
+        extra = 0 if freed > 0 else 1
+        size = sum(after.values()) + extra
+        if word in after:
+            return factors[n][after[word]] * after[word] / size
+        left = 1 - sum(probability(context[1:], w) for w in after)
+        return (freed + extra) / size / max(1e-9, left) * probability(context[1:], word)
+
+    return probability
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_backs_off_through_every_order(spark, order):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices(WORDS[:7], range(7, 0, -1), k=12)) for _ in range(45)] + ["stone new new new new"]
+    probability = _plain_katz(texts[:30], order)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in katz_model.katz_scores(
+        docs, F.col("doc_id") >= 30, order=order).collect()}
+    for i, text in enumerate(texts):
+        tokens = ["</s>"] * (order - 1) + text.split() + ["</s>"]
+        assert found[i] == pytest.approx(sum(
+            np.log10(probability(tuple(tokens[at - order + 1:at]), tokens[at]))
+            for at in range(order - 1, len(tokens))))
+
+
+def test_katz_model_scores_other_texts(spark):
+    code = lambda texts: katz_model.coded_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(False))
+    model = katz_model.train_katz_model(code(["a b c d"] * 9 + ["b a d c"]))
+    assert model.grams[3].where("count = 9").count() == 5
+    others = code(["a b c d", "d c b a"])
+    score = {r["doc_id"]: r["score"] for r in
+             others.join(katz_model.score_coded_texts(others, model), "row").collect()}
+    assert score[0] > score[1]
+
+
 def test_word_probabilities_with_the_unknown_word_add_up_to_one():
     counts = np.array([1] * 50 + [2] * 20 + [3] * 9 + [4] * 6 + [5] * 4 + [6] * 3 + [70, 300])
-    probability = katz_model.WordProbabilities(katz_model._count_stats(counts))
+    probability = katz_model.WordProbabilities([*np.bincount(counts)[1:7].tolist(), len(counts), int(counts.sum())])
     assert probability(counts).sum() + probability.unknown == pytest.approx(1)
 
 
