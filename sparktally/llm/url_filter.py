@@ -104,18 +104,18 @@ class UrlModel:
 
 def train_url_model(labelled: DataFrame, sample: int = 20_000, trees: int = 15,
                     depth: int = 4) -> UrlModel:
-    """Learn from about ``sample`` rows of ``labelled``, chosen by a hash of the url.
+    """Learn the rates of host endings from all rows of ``labelled``, and the trees from about ``sample``
+    of them, chosen by a hash of the url.
 
     The rows have lexical features and ``blocked`` (0 or 1).  If all examples have one verdict, so has
     every URL; without examples nothing is blocked.
     """
-    rows = labelled.count()
+    blocked, rows = labelled.agg(F.sum("blocked"), F.count("*")).first()
     share = int(1_000_000 * min(1.0, sample / max(1, rows)))
     chosen = written(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share), "labelled-urls")
-    blocked, total = chosen.agg(F.sum("blocked"), F.count("*")).first()
-    base = (blocked or 0) / max(1, total)
+    base = (blocked or 0) / max(1, rows)
     # Smoothed towards the overall rate, so that a rare ending says little.
-    rates = {name: written(chosen.groupBy(name).agg(
+    rates = {name: written(labelled.groupBy(name).agg(
         ((F.sum("blocked") + 10 * base) / (F.count("*") + 10)).alias(f"{name}_rate")), f"{name}-rates")
         for name in ("suffix", "domain")}
     model = UrlModel(None, rates, base)

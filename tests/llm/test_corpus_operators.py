@@ -307,3 +307,12 @@ def test_url_rules_and_parts(spark):
     assert all(re.fullmatch("allow|block", r["verdict"]) for r in found.values())
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"),
                                  jobs.URL_RULES).count() == 0
+
+
+def test_url_rates_come_from_all_examples(spark):
+    urls = spark.createDataFrame([(f"http://h{i}.{'net' if i % 2 else 'org'}/{i}", i % 2) for i in range(300)],
+                                 "url string, blocked int")
+    host, path = url_filter.url_parts(F.col("url"))
+    rows = url_filter.lexical_features(urls.withColumns({"host": host, "path": path}))
+    model = url_filter.train_url_model(rows, sample=60, trees=2)
+    assert model._rates["domain"].count() == 300
