@@ -198,15 +198,21 @@ def candidate_pairs(sketches: DataFrame, threshold: float, recall: float, id_typ
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Full sets ``(doc, shingles)`` of the documents whose ids are in ``wanted``."""
-    texts = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-             .join(wanted, "doc", "left_semi"))
+    """Full sets ``(doc, shingles)`` of the texts whose ids are in ``wanted``, by the key of the set."""
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(wanted, "id", "left_semi"))
 
     def make_work():
         shingle = Shingler()
-        return lambda texts: ([shingle(text).tobytes() for text in texts],)
 
-    return written(map_texts(texts, make_work, "shingles binary", keep=("doc",)), "shingles")
+        def work(texts: list[str]):
+            sets = [shingle(text).tobytes() for text in texts]
+            return [xxhash.xxh3_128_digest(s) for s in sets], sets
+
+        return work
+
+    sets = map_texts(texts, make_work, "set_key binary, shingles binary", keep=())
+    return written(sets.select(F.xxhash64("set_key").alias("doc"), "shingles"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -325,22 +331,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, recall: float = 0.
     a row without an id, which is kept.  Rows repeated under one id count as one document,
     linked through any of its texts.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = written(_sketches(docs, id_col, text_col), "sketches")
+    rows = written(_sketches(docs, id_col, text_col).withColumn("doc", F.xxhash64("set_key")), "sketches")
     usable = rows.where("n_shingles > 0 and doc_id is not null")
 
-    # Documents with equal sets are one text from here on.
-    same = written(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc")), "same-sets")
-    copies = usable.join(same, "set_key").where("doc_id != doc").select("doc_id", "doc")
-    sketches = written(
-        usable.join(same.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .groupBy(F.col("doc_id").alias("doc")).agg(F.first("tokens").alias("tokens")), "tokens")
+    # Equal sets are one text from here on, and one id may have several.
+    same = written(usable.groupBy("doc").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")),
+                   "same-sets")
+    sketches = same.select("doc", "tokens")
+    several = usable.groupBy("doc_id").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a != last")
+    one_id = usable.join(several, "doc_id").where("doc != a").select("a", F.col("doc").alias("b"))
 
-    pairs, open_nodes = candidate_pairs(sketches, threshold, recall, id_type, node_docs, depth)
+    pairs, open_nodes = candidate_pairs(sketches, threshold, recall, "long", node_docs, depth)
     pairs = written(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).unionAll(
         open_nodes.select("doc")).distinct()
-    sets = _shingle_sets(docs, wanted, id_col, text_col)
+    sets = _shingle_sets(docs, same.join(wanted, "doc").select("id").distinct(), id_col, text_col)
 
     # One confirmed link per document mostly connects its group; only pairs that would
     # join two groups are looked at after that.
@@ -349,9 +354,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, recall: float = 0.
     groups = written(connected_components(links), "groups")
     links = links.unionAll(_confirmed(_across(pairs, groups), sets, threshold))
     if not open_nodes.isEmpty():
-        links = links.unionAll(_links_across(open_nodes, groups, sets, threshold, id_type))
-    links = links.unionAll(copies.toDF("a", "b"))
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        links = links.unionAll(_links_across(open_nodes, groups, sets, threshold, "long"))
+    groups = connected_components(links.unionAll(one_id)).withColumnRenamed("node", "doc")
+    labelled = written(same.select("doc", "id").join(groups, "doc", "left")
+                       .select("doc", "id", F.coalesce("component", "doc").alias("group")), "labelled-sets")
+    smallest = labelled.groupBy("group").agg(F.min("id").alias("component"))
+    groups = (usable.select("doc_id", "doc").join(labelled.join(smallest, "group").select("doc", "component"), "doc")
+              .select("doc_id", "component").where("doc_id != component").distinct())
     component = F.coalesce("component", "doc_id")
     return (rows.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

@@ -316,3 +316,12 @@ def test_url_rates_come_from_all_examples(spark):
     rows = url_filter.lexical_features(urls.withColumns({"host": host, "path": path}))
     model = url_filter.train_url_model(rows, sample=60, trees=2)
     assert model._rates["domain"].count() == 300
+
+
+def test_near_copies_of_every_text_of_an_id_are_linked(spark):
+    texts = [_prose(i, 80) for i in (71, 72, 73)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), *[(5 + i, text + " more") for i, text in enumerate(texts)],
+            (9, _prose(74, 80))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [
+        (1, 1), (1, 1), (1, 1), (5, 1), (6, 1), (7, 1), (9, 9)]
