@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, sharding,
-                            toxicity, url_filter, vector_duplicates)
+from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, packing,
+                            sharding, toxicity, url_filter, vector_duplicates)
 from sparktally.llm.digest_index import DigestIndex
 from sparktally.session import scratch_path
 
@@ -27,6 +27,10 @@ MIXTURE = {"long": 0.4, "short": 0.6,
 #: Texts with at least this many words belong to the domain ``long``.
 LONG_WORDS = 1000
 TOKENIZER = "byte_bpe_multi_50k.tiktoken"
+#: Vocabulary, length and closing id of packed sequences.
+PACKING_TOKENIZER = "byte_bpe_50k.tiktoken"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,3 +127,16 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document."""
     return token_digests(_table(spark, folder, "documents"))
+
+
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document, or piece of one, in sequences of ``SEQUENCE_TOKENS`` tokens."""
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    pieces = packing.cut_pieces(packing.encode_documents(docs, ranks, end=[END_ID]), SEQUENCE_TOKENS)
+    return packing.pack_sequences(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence and offset of every document, for training on sequences of equal length."""
+    return packed_documents(_table(spark, folder, "documents"))
