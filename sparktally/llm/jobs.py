@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, packing,
                             sharding, toxicity, url_filter, vector_duplicates)
 from sparktally.llm.digest_index import DigestIndex
+from sparktally.llm.hard_negatives import hard_negatives
 from sparktally.session import scratch_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
@@ -140,3 +141,9 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence and offset of every document, for training on sequences of equal length."""
     return packed_documents(_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, for vectors with whole components."""
+    mined = hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return mined.withColumns({side: F.col(side).cast("long") for side in ("positive_score", "negative_score")})
