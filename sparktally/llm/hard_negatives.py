@@ -27,10 +27,10 @@ from sparktally.llm.text_batches import bound_batches
 #: Candidates in a tree, and queries that search it at once.
 BLOCK = 4096
 QUERIES = 1024
-#: Vectors in a leaf, and children of a node.
-LEAF = 128
+#: Most vectors in a leaf, and most children of a node.
+LEAF = 256
 CHILDREN = 16
-#: Vectors that stand for the cells from which blocks are cut.
+#: Most vectors that stand for the cells from which blocks are cut.
 CELLS = 256
 
 _NODES = {"centre": np.int32, "radius": np.float64, "child": np.int32, "children": np.int32,
@@ -67,7 +67,8 @@ class CoverTree:
             else:
                 # The farthest vector becomes a centre until all are within half of the radius.
                 centres, nearest = [centre], np.zeros(len(members), np.int64)
-                while len(centres) < CHILDREN and away.max() > node["radius"] / 2:
+                most = min(CHILDREN, math.ceil(2 * len(members) / leaf))
+                while len(centres) < most and away.max() > node["radius"] / 2:
                     centres.append(members[away.argmax()])
                     other = distances(members, centres[-1])
                     nearest[other < away] = len(centres) - 1
@@ -125,7 +126,8 @@ class CoverTree:
         return self._listed
 
 
-def _packed(vectors: DataFrame, query: Column, id_col: str, label_col: str, vector_col: str) -> DataFrame:
+def _packed(vectors: DataFrame, query: Column, id_col: str, label_col: str, vector_col: str,
+            block: int) -> DataFrame:
     """Stored rows ``(id, label, vector, query, cell)`` of all vectors that take part.
 
     ``vector`` packs 8 bytes a component, short vectors being filled up with zeros, and ``cell`` numbers
@@ -140,8 +142,9 @@ def _packed(vectors: DataFrame, query: Column, id_col: str, label_col: str, vect
     # Of rows that repeat an id, one takes part.
     rows = rows.groupBy("id").agg(F.max(F.struct("vector", "label", "query")).alias("row")).select("id", "row.*")
     rows = written(rows, "vectors")
-    size = max(1, rows.agg(F.max(F.size("vector"))).first()[0] or 0)
-    some = rows.orderBy(F.xxhash64("id")).limit(CELLS).select("vector").collect()
+    size, count = rows.agg(F.max(F.size("vector")), F.count("*")).first()
+    size, cells = max(1, size or 0), min(CELLS, math.ceil(count / block))
+    some = rows.orderBy(F.xxhash64("id")).limit(cells).select("vector").collect()
     pivots = np.array([[*row.vector, *[0.0] * (size - len(row.vector))] for row in some],
                       float).reshape(-1, size)
 
@@ -247,7 +250,7 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     Rows take no part if the id, the label, the vector or one of its components is null, or if a component is
     not finite.  Of rows that repeat an id, one takes part.  Short vectors count as filled up with zeros.
     """
-    packed = _packed(vectors, anchors, id_col, label_col, vector_col)
+    packed = _packed(vectors, anchors, id_col, label_col, vector_col, block)
     trees, blocks = _trees(packed, block)
     queries = packed.where("query").select("id", "label", "vector")
     schema = "id long, key long, found long, score double"
