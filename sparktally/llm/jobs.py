@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, packing,
                             sharding, toxicity, url_filter, vector_duplicates)
+from sparktally.llm.conversations import conversation_digests, repair_conversations
 from sparktally.llm.digest_index import DigestIndex
 from sparktally.llm.hard_negatives import hard_negatives
 from sparktally.session import scratch_path
@@ -147,3 +148,10 @@ def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every hundredth vector, for vectors with whole components."""
     mined = hard_negatives(vectors, F.col("vec_id") % 100 == 0)
     return mined.withColumns({side: F.col(side).cast("long") for side in ("positive_score", "negative_score")})
+
+
+def repair_audit(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, the edits that repair it, and a digest of the result."""
+    repaired, audit = repair_conversations(turns)
+    digest = F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256))
+    return audit.join(conversation_digests(repaired), "conv_id", "left").withColumn("repaired_sha256", digest)
