@@ -15,6 +15,7 @@ from sparktally.plans import drops as D
 from sparktally.plans import models as M
 from sparktally.plans import quality as Q
 from sparktally.plans import ratings as R
+from sparktally.plans import recommend
 from sparktally.plans import wordcount as W
 from sparktally.session import scratch_path
 from sparktally.sources.sinks import read_csv, write_csv
@@ -378,6 +379,18 @@ def ingest_rating_drops(spark, folder):
     return load.load(drops(spark, folder))
 
 
+# --------------------------------------------------------------------------
+# Recommendations
+
+
+def similar_films(spark, folder):
+    return recommend.similar_films(ratings(spark, folder))
+
+
+def recommend_films(spark, folder):
+    return recommend.recommend_films(ratings(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Models
 
