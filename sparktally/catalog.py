@@ -9,6 +9,7 @@ to a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparktally.operators.tokenize import PatternAnalyzer, tokenize_with
 from sparktally.plans import drops as D
@@ -16,6 +17,7 @@ from sparktally.plans import models as M
 from sparktally.plans import quality as Q
 from sparktally.plans import ratings as R
 from sparktally.plans import recommend
+from sparktally.plans.refresh import RatingReports
 from sparktally.plans import wordcount as W
 from sparktally.session import scratch_path
 from sparktally.sources.sinks import read_csv, write_csv
@@ -379,6 +381,25 @@ def ingest_rating_drops(spark, folder):
     return load.load(drops(spark, folder))
 
 
+def withdraw_rating_drop(spark, folder):
+    """What changes when the last delivered file is taken back after all were merged."""
+    load = D.RatingsDeltaLoad(spark, scratch_path(spark, "ratings-delta-load"))
+    load.initialise(ratings(spark, folder))
+    store = D.CurrentRatingsStore(spark, scratch_path(spark, "current-ratings"))
+    store.initialise(ratings(spark, folder))
+    store.merge(load.load(drops(spark, folder)))
+    last = drops(spark, folder).agg(F.max("file_name")).first()[0]
+    return D.withdraw_rating_drop(load, store, last)
+
+
+def refresh_rating_reports(spark, folder):
+    """The report rows that enter or leave when all delivered files are merged."""
+    reports = RatingReports(spark, scratch_path(spark, "rating-reports"), raters(spark, folder), films(spark, folder),
+                            MIN_RATINGS, TOP, DIV)
+    reports.initialise(ratings(spark, folder))
+    return reports.refresh(drops(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Recommendations
 

@@ -120,14 +120,15 @@ def _preference(rated_at: Column, source_rank: Column, file_name: Column,
 
 
 def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
-                          keep_lineage: bool = False) -> DataFrame:
+                          keep_lineage: bool = False, mark_known: bool = False) -> DataFrame:
     """One row per (user_id, movie_id): the preferred of the current rows and the drops.
 
     ``current`` has ``(user_id, movie_id, rating, rated_at)`` and optionally
     ``source``, ``file_name`` and ``line_no`` (as kept by the store); rows
     without a source are the snapshot.  The reduction is a max over a
     preference struct, combined map-side, so a hot pair costs nothing extra.
-    ``keep_lineage`` also returns the winning row's file and line.
+    ``keep_lineage`` also returns the winning row's file and line, and ``mark_known`` in
+    ``known`` whether ``current`` had the pair.
     """
     def have(c: str, type_name: str, default=None) -> Column:
         return F.col(c) if c in current.columns else F.lit(default).cast(type_name)
@@ -136,9 +137,10 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
         "user_id", "movie_id", "rating", "rated_at",
         have("source", "string", "snapshot").alias("source"),
         have("file_name", "string").alias("file_name"),
-        have("line_no", "long").alias("line_no"))
+        have("line_no", "long").alias("line_no"), F.lit(True).alias("known"))
     drops = parsed_drops.select("user_id", "movie_id", "rating", "rated_at",
-                                F.lit("drop").alias("source"), "file_name", "line_no")
+                                F.lit("drop").alias("source"), "file_name", "line_no",
+                                F.lit(False).alias("known"))
     cands = snap.unionByName(drops)
     rank = F.when(F.col("source") == "drop", F.lit(1)).otherwise(F.lit(0))
     best = cands.groupBy("user_id", "movie_id").agg(F.max(F.struct(
@@ -146,10 +148,12 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
                     F.col("rating")).alias("k"),
         F.col("rating").alias("rating"), F.col("rated_at").alias("rated_at"),
         F.col("source").alias("source"), F.col("file_name").alias("file_name"),
-        F.col("line_no").alias("line_no"))).alias("b"))
+        F.col("line_no").alias("line_no"))).alias("b"), F.max("known").alias("known"))
     cols = ["b.rating", "b.rated_at", "b.source"]
     if keep_lineage:
         cols += ["b.file_name", "b.line_no"]
+    if mark_known:
+        cols += ["known"]
     return best.select("user_id", "movie_id", *cols)
 
 
@@ -195,7 +199,8 @@ class CurrentRatingsStore:
     Layout under ``path``: ``data/version=<n>`` holds what version ``n`` wrote and
     ``versions`` lists the versions whose data was written completely.  A merge writes
     only the pairs named by its drops; a reader takes the last whole version and puts the newest
-    change of each pair in place of its row.  Once the changes add up to
+    change of each pair in place of its row; a change without a rating takes the pair away.
+    Once the changes add up to
     ``compact_share`` of the table, the merge writes the table whole, and later reads start
     from there.  Older versions are kept, so their readers are not disturbed.
 
@@ -254,15 +259,24 @@ class CurrentRatingsStore:
                   .groupBy(*self.KEYS).agg(F.max_by(F.struct(*rest), "version").alias("row"))
                   .select(*self.KEYS, "row.*"))
         replaced = self._keys_side(newest.select(*self.KEYS), changed)
-        return whole.join(replaced, self.KEYS, "left_anti").unionByName(newest)
+        return whole.join(replaced, self.KEYS, "left_anti").unionByName(
+            newest.where(F.col("rating").isNotNull()))
 
     def _write(self, df: DataFrame, version: int, base: int, changed: int,
-               files: DataFrame) -> None:
-        (df.select(*CURRENT_COLUMNS, "file_name", "line_no")
+               files: DataFrame, rows: int = 0) -> None:
+        """Write a version.  Changes say in ``known`` whether the table has the pair yet, and are added up
+        with its ``rows`` so far, so that the table itself is not read to count them."""
+        known = F.col("known") if "known" in df.columns else F.lit(False)
+        (df.select(*CURRENT_COLUMNS, "file_name", "line_no", known.alias("known"))
          .withColumn("version", F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.data_path))
-        rows = self._resolved(version, base, changed).count()
+        written = self.spark.read.parquet(self.data_path).where(F.col("version") == version)
+        if version == base:
+            rows = written.count()
+        else:
+            grown = F.col("rating").isNotNull().cast("int") - F.col("known").cast("int")
+            rows += written.agg(F.sum(grown)).first()[0] or 0
         (files.agg(F.array_sort(F.collect_set("file_name")).alias("drops"))
          .select(F.lit(version).alias("version"), F.lit(base).alias("base"),
                  F.lit(changed).cast("long").alias("changed"),
@@ -289,17 +303,44 @@ class CurrentRatingsStore:
             named = keys.count()
             keys = self._keys_side(keys, named)
             merged = upsert_latest_ratings(current.join(keys, self.KEYS, "left_semi"),
-                                           parsed_drops, keep_lineage=True)
+                                           parsed_drops, keep_lineage=True, mark_known=True)
             version, base, changed = last.version + 1, last.base, last.changed + named
             if changed > self.compact_share * last.rows:
-                merged = current.join(keys, self.KEYS, "left_anti").unionByName(merged)
+                merged = current.join(keys, self.KEYS, "left_anti").unionByName(merged.drop("known"))
                 base, changed = version, 0
             self._write(merged, version, base, changed,
-                        parsed_drops if files is None else files)
+                        parsed_drops if files is None else files, last.rows)
         finally:
             parsed_drops.unpersist()
         return self.read().select(*CURRENT_COLUMNS)
 
+    def merged_files(self) -> DataFrame:
+        """``file_name`` of every file that a merge recorded."""
+        return self.history().select(F.explode("drops").alias("file_name")).distinct()
+
+    def withdraw(self, file_name: str, remaining: DataFrame) -> DataFrame:
+        """Put the next best rating in place of every current one that came from a file.
+
+        ``remaining`` has all ratings without that file: ``(user_id, movie_id, rating, rated_at,
+        file_name, line_no)``, the snapshot's without a file.  Only those of the pairs in question
+        are reduced, and pairs without another rating leave the table.  Returns ``(user_id, movie_id,
+        withdrawn_rating, rating, rated_at, source)``; a file that supplied nothing changes nothing.
+        """
+        last = self._last_or_raise()
+        taken = self.read().where(F.col("file_name") == file_name).select(
+            *self.KEYS, F.col("rating").alias("withdrawn_rating"))
+        named, version = taken.count(), last.version
+        if named:
+            rest = remaining.join(self._keys_side(taken.select(*self.KEYS), named), self.KEYS, "left_semi")
+            best = upsert_latest_ratings(rest.where(F.col("file_name").isNull()).drop("file_name", "line_no"),
+                                         rest.where(F.col("file_name").isNotNull()), keep_lineage=True)
+            version += 1
+            self._write(taken.join(best, self.KEYS, "left").withColumn("known", F.lit(True)), version,
+                        last.base, last.changed + named, self.spark.createDataFrame([], "file_name string"), last.rows)
+        changes = self.spark.read.parquet(self.data_path).where(
+            (F.col("version") == version) if named else F.lit(False))
+        return taken.join(changes.select(*CURRENT_COLUMNS), self.KEYS)
+
 
 def merge_by_month(store: CurrentRatingsStore, drops: DataFrame) -> None:
     """Merge delivered files month by month, in the order of the month in their names.
@@ -334,13 +375,15 @@ class RatingsDeltaLoad:
       ``snapshot`` and each load adds a run with ``file_name`` and ``line_no``
       kept for lineage;
     * ``quarantine/run=<id>``: rejected lines with their reasons;
-    * ``ledger/run=<id>``: the files each run ingested, written last.
+    * ``ledger/run=<id>``: the files each run ingested, written last;
+    * ``withdrawn``: files taken back.
 
     A file name already in the ledger is not loaded again, so reruns and
     redeliveries add nothing.  The run id is a hash of the new files' names,
     so a run interrupted before its ledger entry is redone into the same
     partitions, replacing its own partial output.  Readers see the snapshot and the
-    runs in the ledger only, so what an interrupted run left behind never counts.
+    runs in the ledger only, so what an interrupted run left behind never counts.  Nor do they
+    see the rows of withdrawn files, which are not loaded again either.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -349,6 +392,7 @@ class RatingsDeltaLoad:
         self.ratings_path = f"{self.root}/ratings"
         self.quarantine_path = f"{self.root}/quarantine"
         self.ledger_path = f"{self.root}/ledger"
+        self.withdrawn_path = f"{self.root}/withdrawn"
 
     def _overwrite_run(self, df: DataFrame, path: str, run: str) -> None:
         (df.withColumn("run", F.lit(run)).write.mode("overwrite")
@@ -360,14 +404,38 @@ class RatingsDeltaLoad:
                             self.ratings_path, "snapshot")
 
     def _recorded(self, table: DataFrame) -> DataFrame:
-        """The rows of the snapshot and of finished runs."""
+        """The rows of the snapshot and of finished runs, without those of withdrawn files."""
         runs = (self._ledger().select("run")
                 .unionAll(self.spark.range(1).select(F.lit("snapshot"))).distinct())
-        return table.join(runs, "run", "left_semi")
+        rows = table.join(runs, "run", "left_semi")
+        if "file_name" not in rows.columns:
+            return rows.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")})
+        # Taken back one by one, so there are few.
+        return rows.join(F.broadcast(self._withdrawn()), "file_name", "left_anti")
+
+    def ratings_with_files(self) -> DataFrame:
+        """All ratings with the file and line they came from, which the snapshot's do not have."""
+        table = self.spark.read.option("mergeSchema", "true").parquet(self.ratings_path)
+        return self._recorded(table).select("user_id", "movie_id", "rating", "rated_at", "file_name", "line_no")
 
     def ratings(self) -> DataFrame:
-        table = self.spark.read.option("mergeSchema", "true").parquet(self.ratings_path)
-        return self._recorded(table).select("user_id", "movie_id", "rating", "rated_at")
+        return self.ratings_with_files().select("user_id", "movie_id", "rating", "rated_at")
+
+    def files(self) -> DataFrame:
+        """``file_name`` of every file that was loaded and not taken back."""
+        return self._ledger().select("file_name").join(self._withdrawn(), "file_name", "left_anti")
+
+    def _withdrawn(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.withdrawn_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], "file_name string")
+
+    def withdraw(self, file_name: str) -> None:
+        """Take a file's rows out of the ratings and the quarantine."""
+        if self._withdrawn().where(F.col("file_name") == file_name).isEmpty():
+            (self.spark.range(1).select(F.lit(file_name).alias("file_name"))
+             .write.mode("append").parquet(self.withdrawn_path))
 
     def quarantine(self) -> DataFrame:
         return self._recorded(self.spark.read.parquet(self.quarantine_path)).select(
@@ -404,3 +472,13 @@ class RatingsDeltaLoad:
 def ingest_rating_drops(spark: SparkSession, drops: DataFrame, root: str) -> DataFrame:
     """Run one delta load into the tables under ``root``; returns the appended rows."""
     return RatingsDeltaLoad(spark, root).load(drops)
+
+
+def withdraw_rating_drop(load: RatingsDeltaLoad, store: CurrentRatingsStore, file_name: str) -> DataFrame:
+    """Take back one delivered file from the loaded ratings and from the current ones.
+
+    Returns the current ratings that came from it and what is in their place, null where nothing is.  A run
+    that stopped half-way is finished by the next one, and after that nothing changes any more.
+    """
+    load.withdraw(file_name)
+    return store.withdraw(file_name, load.ratings_with_files())
