@@ -6,7 +6,9 @@ sets have a Jaccard similarity of at least a threshold; linked documents form gr
 Candidates come from random trees.  At every node a few minwise hash functions are chosen;
 a document goes to one child per function, named by its smallest token.  Similar
 documents pick the same token often enough to stay together down to any depth.  A node with
-few documents is compared exhaustively; a larger one branches again.  Trees are repeated
+few documents is compared exhaustively; a larger one branches again, unless most of it is one group of
+copies, which would stay together on every path.  The others in such a node are compared with all of it
+in blocks.  Trees are repeated
 until a pair at the threshold is missed no more often than the target recall allows.
 All links are then confirmed on the full sets.
 """
@@ -33,6 +35,8 @@ BRANCHES = 2
 NODE_DOCS = 50
 #: Nodes that are still larger at this depth go to the comparison in blocks.
 DEPTH = 4
+#: So do larger nodes where at least this share of the documents is like the first one.
+ONE_GROUP = 0.5
 #: Documents compared with one another at once in that comparison.
 BLOCK_DOCS = 250
 #: Word hashes that a task keeps.
@@ -158,9 +162,9 @@ def candidate_pairs(sketches: DataFrame, threshold: float, recall: float, id_typ
                     node_docs: int = NODE_DOCS, depth: int = DEPTH) -> tuple[DataFrame, DataFrame]:
     """Walk all trees level by level over distinct ``(doc, tokens)``.
 
-    Returns likely pairs ``(a, b)``, and the members ``(node, doc)`` of nodes that are still
-    large at the last level.  In a large node every document is paired with the smallest
-    one, which is enough to connect a group of copies of one text.
+    Returns likely pairs ``(a, b)``, and the members ``(node, doc)`` of nodes that are left to the comparison
+    in blocks: those still large at the last level, and those that are mostly one group.  In a large node every
+    document is paired with the smallest one, which is enough to connect a group of copies of one text.
     """
     def children(node: Column) -> Column:
         def child(branch: int) -> Column:
@@ -172,7 +176,7 @@ def candidate_pairs(sketches: DataFrame, threshold: float, recall: float, id_typ
     members = written(sketches.select("doc", "tokens", trees)
                       .select(children(F.col("tree").cast("long")).alias("node"), "doc").distinct(),
                       "paths")
-    pairs = None
+    pairs = open_nodes = None
     for level in range(depth):
         nodes = written(members.groupBy("node").agg(F.count("*").alias("docs"),
                                                     F.min("doc").alias("first")).where("docs > 1")
@@ -184,17 +188,21 @@ def candidate_pairs(sketches: DataFrame, threshold: float, recall: float, id_typ
                  .agg(F.collect_list(F.struct("doc", "tokens")).alias("members")))
         found = _pairs_within(small, threshold, id_type)
         large = written(members.join(nodes.where(F.col("docs") > node_docs).drop("docs"), "node")
-                        .join(sketches, "doc"), "path-large")
-        found = found.unionAll(large.where(_alike(F.col("tokens"), F.col("first_tokens"), threshold))
-                               .select(F.col("first").alias("a"), F.col("doc").alias("b")))
+                        .join(sketches, "doc").withColumn("alike", _alike(F.col("tokens"), F.col("first_tokens"), threshold))
+                        .drop("first_tokens"), "path-large")
+        found = found.unionAll(large.where("alike").select(F.col("first").alias("a"), F.col("doc").alias("b")))
         found = written(_ordered(found), "pairs")
         pairs = found if pairs is None else pairs.unionAll(found)
+        # A group of copies would only go on in more and more nodes.
+        one_group = written(large.groupBy("node").agg(F.avg(F.col("alike").cast("int")).alias("share"))
+                            .where((F.col("share") >= ONE_GROUP) | F.lit(level == depth - 1)).select("node"), "path-groups")
+        closed = large.join(one_group, "node", "left_semi").select("node", "doc")
+        open_nodes = closed if open_nodes is None else open_nodes.unionAll(closed)
+        large = large.join(one_group, "node", "left_anti")
         if large.isEmpty():
-            return pairs.distinct(), members.limit(0)
-        if level < depth - 1:
-            members = written(large.select(children(F.col("node")).alias("node"), "doc").distinct(),
-                              "paths")
-    return pairs.distinct(), large.select("node", "doc")
+            break
+        members = written(large.select(children(F.col("node")).alias("node"), "doc").distinct(), "paths")
+    return pairs.distinct(), open_nodes
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -325,3 +325,25 @@ def test_near_copies_of_every_text_of_an_id_are_linked(spark):
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [
         (1, 1), (1, 1), (1, 1), (5, 1), (6, 1), (7, 1), (9, 9)]
+
+
+def test_a_large_group_of_near_copies_is_not_multiplied(spark, monkeypatch):
+    stored = {}
+
+    def counting(df, name):
+        table = written(df, name)
+        stored[name] = stored.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counting)
+    text = _prose(7, 300).split()
+    copies = [(i, " ".join([*text[:i % 290], f"changed{i}", *text[i % 290 + 1:]])) for i in range(3000)]
+    # Half of this one is the text, so that it meets the group without belonging to it.
+    copies += [(5000, " ".join([*text[:150], _prose(8, 150)])), (5001, " ".join([*text[:150], _prose(8, 149)]))]
+    copies += [(6000 + i, _prose(100 + i, 50)) for i in range(50)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    groups = {r.doc_id: r.component_id for r in found}
+    assert {groups[i] for i in range(3000)} == {0} and groups[5000] == groups[5001] == 5000
+    assert all(groups[i] == i for i in range(6000, 6050))
+    rows = near_duplicates.trees_for(0.9999, 0.75) * near_duplicates.BRANCHES * len(copies)
+    assert stored["paths"] <= 1.5 * rows and stored["path-large"] <= 1.5 * rows
