@@ -36,9 +36,12 @@ _LETTERS = {sign: [(ord(c) - 96, c) for c in letters]
 #: Longer spans hardly occur twice, so what they stand for is not kept.
 KEPT_SPAN = 40
 
-_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!](?:[ .\-_*]+[a-z0-9@$!](?![^\W_])){2,}")
+#: What may stand between letters set apart: white space, brackets, punctuation and signs without width.
+_GAPS = frozenset(set(map(chr, range(0x21))) | set(string.punctuation) - set("@$!") | set("\u200b\u200c\u200d\u2060\ufeff"))
+_GAP, _PLAIN_GAP = (f"[{re.escape(''.join(sorted(signs)))}]" for signs in (_GAPS, _GAPS - set(STANDS_FOR)))
+_SPACED = re.compile(rf"(?<![^\W_])[a-z0-9@$!](?:{_GAP}+[a-z0-9@$!](?![^\W_])){{2,}}")
 #: The second sign of a spaced span, with the gap before it: faster to look for than its start.
-_SECOND = re.compile(r"[ .\-_*][a-z0-9@$!](?=[ .\-_*]+[a-z0-9@$!](?![^\W_]))")
+_SECOND = re.compile(rf"{_GAP}[a-z0-9@$!](?={_GAP}+[a-z0-9@$!](?![^\W_]))")
 _WORD = re.compile(r"[^\W\d_]+")
 _DOUBLED = re.compile(r"(.)\1+")
 _PARTS = re.compile(r"[^\W_][\W_]+[^\W_]")
@@ -137,7 +140,7 @@ def _any_spelling(words: list[str]) -> re.Pattern:
 
     def spelled(word: str) -> str:
         kinds = [f"[{re.escape(signs.get(c, c))}]+" for c in word]
-        return r"[ .\-_']*".join([kinds[0], *[rf"(?:{kind}|\*)" for kind in kinds[1:]]])
+        return f"{_PLAIN_GAP}*".join([kinds[0], *[rf"(?:{kind}|\*)" for kind in kinds[1:]]])
 
     return re.compile(r"(?<![^\W_])(?:" + "|".join(f"({spelled(word)})" for word in words) + r")(?![^\W_])")
 
@@ -197,7 +200,7 @@ def _spaced_spans(text: str) -> set[str]:
     spans, end = set(), 0
     for second in _SECOND.finditer(text):
         start = second.start()
-        while start >= end and text[start] in " .-_*":
+        while start >= end and text[start] in _GAPS:
             start -= 1
         if start >= end and (found := _SPACED.match(text, start)):
             spans.add(found[0])
@@ -208,23 +211,33 @@ def _spaced_spans(text: str) -> set[str]:
 @lru_cache(maxsize=1)
 def _sign_kinds() -> np.ndarray:
     """For each character of the basic plane: 1 for a to z, 2 for signs that stand for letters, 4
-    for white space, else 0."""
+    for white space, 8 for other signs that may stand within a word, else 0.
+
+    An apostrophe belongs to many plain words.
+    """
     kinds = np.zeros(65536, np.uint8)
     kinds[ord("a"):ord("z") + 1] = 1
     kinds[[ord(sign) for sign in STANDS_FOR]] = 2
+    kinds[[ord(sign) for sign in _GAPS - set("'") if sign not in STANDS_FOR]] = 8
     kinds[[code for code in range(65536) if chr(code).isspace()]] = 4
     return kinds
 
 
 def _disguised_spans(text: str) -> set[str]:
-    """Pieces between white space with a sign beside a letter, or a letter three times in a row."""
+    """Pieces between white space that may be disguised words.
+
+    They have a sign that stands for a letter beside a letter, or two different ones that are no digits, or
+    letters on both sides of another sign, or a letter three times in a row.
+    """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = _sign_kinds()[np.minimum(codes, 65535)]
-    beside = np.flatnonzero(kinds[1:] + kinds[:-1] == 3)
     same = codes[1:] == codes[:-1]
+    signs = (kinds == 2) & ((codes < ord("0")) | (codes > ord("9"))) & (codes != ord("*"))
+    beside = np.flatnonzero((kinds[1:] + kinds[:-1] == 3) | (signs[1:] & signs[:-1] & ~same))
+    within = np.flatnonzero((kinds[1:-1] == 8) & (kinds[:-2] == 1) & (kinds[2:] == 1))
     tripled = [at for at in np.flatnonzero(same[1:] & same[:-1]).tolist() if _WORD.match(text[at])]
     gaps = np.concatenate([[-1], np.flatnonzero(kinds == 4), [len(text)]])
-    after = np.unique(np.searchsorted(gaps, np.concatenate([beside, np.array(tripled, np.int64)])))
+    after = np.unique(np.searchsorted(gaps, np.concatenate([beside, within, np.array(tripled, np.int64)])))
     starts, ends = gaps[after - 1] + 1, gaps[after]
     return {text[start:end] for start, end in zip(starts.tolist(), ends.tolist())}
 

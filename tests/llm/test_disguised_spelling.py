@@ -11,15 +11,15 @@ from sparktally.llm import toxicity as T
 
 
 def test_disguised_spans_are_pieces_with_signs_among_letters():
-    text = "st0ne 2024 sooo fine-day a\tb@d　kl!p 😀😀😀 éée ééé " + "x1" * 40
-    assert T._disguised_spans(text) == {"st0ne", "sooo", "b@d", "kl!p", "ééé", "x1" * 40}
+    text = "st0ne 2024 sooo fine-day a\tb@d　kl!p 😀😀😀 éée ééé " + "x1" * 40 + " it's @$$ $5 !! and/or"
+    assert T._disguised_spans(text) == {"st0ne", "sooo", "fine-day", "b@d", "kl!p", "ééé", "x1" * 40, "@$$", "and/or"}
     assert T._disguised_spans("") == T._disguised_spans("a") == T._disguised_spans(" \n ") == set()
 
 
 def test_spaced_spans_equal_a_plain_search():
     rng = random.Random(5)
     for _ in range(3000):
-        text = "".join(rng.choices("ab1@ .-_*é\n", k=rng.randint(0, 40)))
+        text = "".join(rng.choices("ab1@ .-_*é\n/(\u200b", k=rng.randint(0, 40)))
         assert T._spaced_spans(text) == {m[0] for m in re.finditer(T._SPACED, text)}, text
 
 
@@ -37,13 +37,14 @@ def score(spark):
 
 @pytest.mark.parametrize("text", [
     "idi" + "o" * 60 + "t", "m0r" + "0" * 500 + "n", "see/the/old/garden/and/our/letter/m0r0n/was/on/time",
-    "!d!0+", "a$$", "m****", "iiddiioott", "moronn", "you m*r*n there"])
+    "!d!0+", "a$$", "@$$", "m****", "mo-ron", "you mo_ron", "mo.ron", "id.iot", "i/d/i/o/t", "i,d,i,o,t", "(m)(o)(r)(o)(n)",
+    "m\no\nr\no\nn", "m\to\tr\to\tn", "m\u200bo\u200br\u200bo\u200bn", "iiddiioott", "moronn", "you m*r*n there"])
 def test_insults_are_found_in_long_signed_and_doubled_spelling(score, text):
     assert score(text) >= 0.5
 
 
 @pytest.mark.parametrize("text", [
-    "you are there", "good food class letter", "5****", "**good** - food!!", "class1c a5", "x1" * 4000])
+    "you are there", "well-known and/or class.food", "a, b, c (d) 1/2/3", "$455 +49 5!", "good food class letter", "5****", "**good** - food!!", "class1c a5", "x1" * 4000])
 def test_plain_texts_with_signs_stay_clean(score, text):
     assert score(text) < 0.5
 
