@@ -123,17 +123,26 @@ def group_stats(df: DataFrame, keys: str | Sequence[str], value: str,
 
 
 def pivot_wide(df: DataFrame, keys: str | Sequence[str], label: str, value: Column | str,
-               labels: Sequence, agg=F.avg, names: Sequence[str] | None = None) -> DataFrame:
-    """Long to wide over a fixed label list, one aggregate per label.
-
-    Each output column aggregates the rows whose ``label`` equals that list
-    entry; rows with other labels are ignored, and a label without rows
-    gives null.  It is one conditional aggregation, so hot keys are combined
-    map-side and no label-discovery job runs.
+               labels: Sequence, agg=None, names: Sequence[str] | None = None) -> DataFrame:
+    """Long to wide over a fixed label list, one column per label.
+
+    Each output column takes the value of the row whose ``label`` equals that list
+    entry; rows with other labels are ignored, and a label without rows gives null.  A label that
+    occurs twice for a key raises an error, unless ``agg`` says how to combine its values.
+    It is one conditional aggregation, so hot keys are combined map-side and no
+    label-discovery job runs.
     """
     v = F.col(value) if isinstance(value, str) else value
+
+    def only(cell: Column) -> Column:
+        # Wrapped in a struct, a null value counts as a row too.
+        rows = F.count(F.when(cell.isNotNull(), F.lit(1)))
+        repeated = F.raise_error(F.lit(f"a value of {label} occurs twice for one key"))
+        return F.when(rows > 1, repeated).otherwise(F.max(cell)).getField("v")
+
     outs = names or [str(x) for x in labels]
-    aggs = [agg(F.when(F.col(label) == F.lit(x), v)).alias(n) for x, n in zip(labels, outs)]
+    one = v if agg else F.struct(v.alias("v"))
+    aggs = [(agg or only)(F.when(F.col(label) == F.lit(x), one)).alias(n) for x, n in zip(labels, outs)]
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 

@@ -83,12 +83,12 @@ def sorted_word_counts(lines: DataFrame, col: str = "line", stop: bool = False)
     """``(position, word, count)`` in code-point order of the word, 1..n.
 
     The order is a range-partitioned sort; positions come from per-partition
-    offsets, so no single task sees every word.
+    offsets, so no single task sees every word.  Numbering keeps the stored order, so
+    the rows are sorted only once.
     """
     counts = word_count_stop(lines, col) if stop else word_count(lines, col)
     return (with_global_position(counts, ["word"])
-            .select("position", "word", "count")
-            .orderBy("word"))
+            .select("position", "word", "count"))
 
 
 def write_sorted_listing(lines: DataFrame, path: str, stop: bool = False) -> DataFrame:
