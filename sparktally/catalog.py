@@ -15,6 +15,7 @@ from sparktally.operators.tokenize import PatternAnalyzer, tokenize_with
 from sparktally.plans import drops as D
 from sparktally.plans import models as M
 from sparktally.plans import quality as Q
+from sparktally.plans import phrases
 from sparktally.plans import ratings as R
 from sparktally.plans import recommend
 from sparktally.plans.refresh import RatingReports
@@ -22,6 +23,7 @@ from sparktally.plans import wordcount as W
 from sparktally.session import scratch_path
 from sparktally.sources.sinks import read_csv, write_csv
 
+PHRASES = ("open shelf archive", "it was the", "Night-Shift", "this text archive notice")
 MIN_RATINGS = 100
 TOP = 10
 DIV = 5
@@ -144,6 +146,17 @@ def characteristic_words_per_book(spark, folder):
     return W.characteristic_words_per_book(lines(spark, folder))
 
 
+def word_collocations(spark, folder):
+    return phrases.word_collocations(lines(spark, folder))
+
+
+def find_phrases(spark, folder):
+    """Where ``PHRASES`` occur, answered from a new index of all books."""
+    index = phrases.PhraseIndex(spark, scratch_path(spark, "phrase-index"))
+    index.add(lines(spark, folder))
+    return index.find(PHRASES)
+
+
 def approx_distinct_words_per_book(spark, folder):
     return W.approx_distinct_words_per_book(lines(spark, folder))
 
@@ -381,6 +394,10 @@ def ingest_rating_drops(spark, folder):
     return load.load(drops(spark, folder))
 
 
+def rating_history(spark, folder):
+    return D.rating_history(ratings(spark, folder), D.parse_rating_drops(drops(spark, folder)))
+
+
 def withdraw_rating_drop(spark, folder):
     """What changes when the last delivered file is taken back after all were merged."""
     load = D.RatingsDeltaLoad(spark, scratch_path(spark, "ratings-delta-load"))

@@ -22,7 +22,7 @@ Stateful jobs keep their tables under a folder given by the caller:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -120,7 +120,8 @@ def _preference(rated_at: Column, source_rank: Column, file_name: Column,
 
 
 def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
-                          keep_lineage: bool = False, mark_known: bool = False) -> DataFrame:
+                          keep_lineage: bool = False, mark_known: bool = False,
+                          keys: tuple[str, ...] = ("user_id", "movie_id")) -> DataFrame:
     """One row per (user_id, movie_id): the preferred of the current rows and the drops.
 
     ``current`` has ``(user_id, movie_id, rating, rated_at)`` and optionally
@@ -128,7 +129,8 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
     without a source are the snapshot.  The reduction is a max over a
     preference struct, combined map-side, so a hot pair costs nothing extra.
     ``keep_lineage`` also returns the winning row's file and line, and ``mark_known`` in
-    ``known`` whether ``current`` had the pair.
+    ``known`` whether ``current`` had the pair.  With ``rated_at`` among the ``keys``, one rating of
+    each time stays.
     """
     def have(c: str, type_name: str, default=None) -> Column:
         return F.col(c) if c in current.columns else F.lit(default).cast(type_name)
@@ -143,7 +145,7 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
                                 F.lit(False).alias("known"))
     cands = snap.unionByName(drops)
     rank = F.when(F.col("source") == "drop", F.lit(1)).otherwise(F.lit(0))
-    best = cands.groupBy("user_id", "movie_id").agg(F.max(F.struct(
+    best = cands.groupBy(*keys).agg(F.max(F.struct(
         _preference(F.col("rated_at"), rank, F.col("file_name"), F.col("line_no"),
                     F.col("rating")).alias("k"),
         F.col("rating").alias("rating"), F.col("rated_at").alias("rated_at"),
@@ -157,6 +159,25 @@ def upsert_latest_ratings(current: DataFrame, parsed_drops: DataFrame,
     return best.select("user_id", "movie_id", *cols)
 
 
+def rating_history(snapshot: DataFrame, parsed_drops: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating, source, valid_from, valid_to)``: when each rating was the current one.
+
+    A rating holds from its time until the next one of its user and film.  The last has no
+    ``valid_to``, and one of unknown time comes first and has no ``valid_from``.
+    """
+    kept = upsert_latest_ratings(snapshot, parsed_drops, keys=("user_id", "movie_id", "rated_at"))
+    order = Window.partitionBy("user_id", "movie_id").orderBy(F.asc_nulls_first("rated_at"))
+    return kept.select("user_id", "movie_id", "rating", "source", F.col("rated_at").alias("valid_from"),
+                       F.lead("rated_at").over(order).alias("valid_to"))
+
+
+def ratings_as_of(history: DataFrame, time: int) -> DataFrame:
+    """The current ratings as they were at a time, in epoch seconds."""
+    began, ended = F.col("valid_from"), F.col("valid_to")
+    return (history.where((began.isNull() | (began <= time)) & (ended.isNull() | (ended > time)))
+            .select("user_id", "movie_id", "rating", began.alias("rated_at"), "source"))
+
+
 def latest_snapshot_ratings(snapshot: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id) of a snapshot: its preferred rating.
 
