@@ -18,6 +18,7 @@ from sparktally.plans import quality as Q
 from sparktally.plans import phrases
 from sparktally.plans import ratings as R
 from sparktally.plans import recommend
+from sparktally.plans import sessions, timeline
 from sparktally.plans.refresh import RatingReports
 from sparktally.plans import wordcount as W
 from sparktally.session import scratch_path
@@ -281,6 +282,14 @@ def user_activity_stats(spark, folder):
     return R.user_activity_stats(ratings(spark, folder))
 
 
+def rating_sessions(spark, folder):
+    return sessions.rating_sessions(ratings(spark, folder))
+
+
+def point_in_time_features(spark, folder):
+    return timeline.point_in_time_features(ratings(spark, folder))
+
+
 def approx_distinct_raters_per_movie(spark, folder):
     return R.approx_distinct_raters_per_movie(ratings(spark, folder))
 
@@ -398,6 +407,10 @@ def rating_history(spark, folder):
     return D.rating_history(ratings(spark, folder), D.parse_rating_drops(drops(spark, folder)))
 
 
+def film_standing_by_month(spark, folder):
+    return timeline.film_standing_by_month(rating_history(spark, folder))
+
+
 def withdraw_rating_drop(spark, folder):
     """What changes when the last delivered file is taken back after all were merged."""
     load = D.RatingsDeltaLoad(spark, scratch_path(spark, "ratings-delta-load"))
@@ -429,6 +442,10 @@ def recommend_films(spark, folder):
     return recommend.recommend_films(ratings(spark, folder))
 
 
+def backtest_recommendations(spark, folder):
+    return recommend.backtest_recommendations(ratings(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Models
 

@@ -6,7 +6,9 @@
   ``lateness_days`` behind the latest time seen, so late rows within it still
   count in their own day and state for older days is released;
 * per hour: appended once per hour window when the watermark passes it,
-  rows later than the watermark discarded.
+  rows later than the watermark discarded;
+* per user session: each batch adds its parts of sessions, which are merged when
+  they are read, so a rating may come any time late and no state is kept.
 
 Results go to batch tables (see ``sinks``); progress and state live in the
 checkpoint folder, so a restarted query resumes without loss or repeats.
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparktally.plans.sessions import PIECES_SCHEMA, SESSION_GAP, merge_sessions, session_pieces
 from sparktally.streaming.sinks import BatchTable
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
@@ -105,3 +108,23 @@ def read_hourly_counts(spark: SparkSession, result_path: str) -> DataFrame:
     """``(window_start, window_end, numRatings)`` for every closed hour window."""
     return BatchTable(result_path).read_all(
         spark, "window_start timestamp, window_end timestamp, numRatings bigint")
+
+
+def start_rating_sessions_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                                 result_path: str, gap: int = SESSION_GAP,
+                                 schema: str = RATINGS_SCHEMA, available_now: bool = True,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    table = BatchTable(result_path)
+    writer = (_reader(spark, source_dir, schema, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda rows, batch: table.write_batch(session_pieces(rows, gap), batch)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_rating_sessions(spark: SparkSession, result_path: str, gap: int = SESSION_GAP) -> DataFrame:
+    """The sessions of all ratings so far, as ``rating_sessions`` gives them for a table.
+
+    ``gap`` must be the one that the stream was started with.
+    """
+    return merge_sessions(BatchTable(result_path).read_all(spark, PIECES_SCHEMA), gap)
