@@ -18,7 +18,7 @@ from sparktally.plans import quality as Q
 from sparktally.plans import phrases
 from sparktally.plans import ratings as R
 from sparktally.plans import recommend
-from sparktally.plans import sessions, timeline
+from sparktally.plans import sessions, timeline, topics
 from sparktally.plans.refresh import RatingReports
 from sparktally.plans import wordcount as W
 from sparktally.session import scratch_path
@@ -151,6 +151,11 @@ def word_collocations(spark, folder):
     return phrases.word_collocations(lines(spark, folder))
 
 
+def book_topics(spark, folder):
+    """Topics learned from nine in ten lines; the others are left for measuring them."""
+    return topics.book_topics(lines(spark, folder).where("line_offset % 10 != 0"))
+
+
 def find_phrases(spark, folder):
     """Where ``PHRASES`` occur, answered from a new index of all books."""
     index = phrases.PhraseIndex(spark, scratch_path(spark, "phrase-index"))
