@@ -17,16 +17,25 @@ from pyspark.sql import functions as F
 from sparktally.llm.tables import written
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Digests that one bucket is meant for, about 75 MB.
+BUCKET_DIGESTS = 1_000_000
+#: Buckets of a small index, so that many tasks share its work.
+LEAST_BUCKETS = 64
+
+
+def buckets_for(texts: int) -> int:
+    """How many buckets an index needs that will hold ``texts`` digests."""
+    return max(LEAST_BUCKETS, -(-texts // BUCKET_DIGESTS))
 
 
 class DigestIndex:
     """Index of the texts seen so far, stored under ``path`` on shared storage.
 
-    ``buckets`` is fixed when the index is created; size it so that one bucket
-    of the final index fits a task.  ``id_type`` is the SQL type of the ids.
+    ``buckets`` is fixed when the index is created; take ``buckets_for`` the number
+    of texts it will come to hold.  ``id_type`` is the SQL type of the ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64,
+    def __init__(self, spark: SparkSession, path: str, buckets: int = LEAST_BUCKETS,
                  id_type: str = "BIGINT"):
         self._spark = spark
         self._buckets = buckets

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparktally.llm import (byte_bpe, katz_model, language_id, mixing, near_duplicates, packing,
                             sharding, toxicity, url_filter, vector_duplicates)
 from sparktally.llm.conversations import conversation_digests, repair_conversations
-from sparktally.llm.digest_index import DigestIndex
+from sparktally.llm.digest_index import DigestIndex, buckets_for
 from sparktally.llm.hard_negatives import hard_negatives
 from sparktally.session import scratch_path
 
@@ -103,10 +103,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), 0.75)
 
 
+def new_digest_index(docs: DataFrame) -> DigestIndex:
+    """An empty index with room for the texts of ``docs``."""
+    spark = docs.sparkSession
+    return DigestIndex(spark, scratch_path(spark, "digest-index"), buckets_for(docs.count()))
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that differ in white space only, judged against a new index."""
-    index = DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return index.deduplicate(_table(spark, folder, "documents"))
+    docs = _table(spark, folder, "documents")
+    return new_digest_index(docs).deduplicate(docs)
 
 
 def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparktally.llm import (byte_bpe, jobs, katz_model, language_id, mixing, near_duplicates,
                             sharding, toxicity, url_filter, vector_duplicates)
 from sparktally.llm.components import connected_components
-from sparktally.llm.digest_index import DigestIndex
+from sparktally.llm.digest_index import DigestIndex, buckets_for
 from sparktally.llm.tables import written
 from sparktally.session import scratch_path
 
@@ -347,3 +347,8 @@ def test_a_large_group_of_near_copies_is_not_multiplied(spark, monkeypatch):
     assert all(groups[i] == i for i in range(6000, 6050))
     rows = near_duplicates.trees_for(0.9999, 0.75) * near_duplicates.BRANCHES * len(copies)
     assert stored["paths"] <= 1.5 * rows and stored["path-large"] <= 1.5 * rows
+
+
+def test_digest_index_gets_more_buckets_with_more_texts():
+    assert buckets_for(0) == buckets_for(64_000_000) == 64
+    assert buckets_for(64_000_001) == 65 and buckets_for(40_000_000_000) == 40_000
