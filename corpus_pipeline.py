@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.llm import jobs
-from sparktally.llm.digest_index import DigestIndex
 from sparktally.llm.near_duplicates import near_duplicates
 from sparktally.llm.tables import written
 from sparktally.llm.toxicity import score_toxicity
-from sparktally.session import scratch_path
 
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -34,8 +32,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents that differ in white space only."""
-    index = DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return _without(docs, index.deduplicate(docs))
+    return _without(docs, jobs.new_digest_index(docs).deduplicate(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
