@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Seconds that are summed up together before running totals are taken over a film's or user's whole time.
-BLOCK = 3600
+#: Seconds (90 days) that are summed up together before running totals are taken over a film's or user's whole time.
+BLOCK = 90 * 86_400
 
 
 def _month_number(month: str) -> int:
@@ -56,27 +56,24 @@ def film_standing_by_month(history: DataFrame, first_month: str = "2019-01",
         name.alias("month"), "movie_id", "raters", (F.col("total") / F.col("raters")).alias("rating"))
 
 
-def _totals_before(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, rated_at, n, total)``: ratings of a film or user before each second that has any.
+def _with_known(rows: DataFrame, valid: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``{name}_ratings`` and ``{name}_mean``: the ratings in ``valid`` of the same ``key`` before each row's second.
 
-    Sums per second and per block come first.  Running totals then go over the seconds of one block and
-    over the blocks of one key, so no task holds all ratings of a frequent key.
+    Running totals go over the rows of one key and block, and over the few blocks of a key, so no task holds
+    all ratings of a frequent key.  ``rows`` are shuffled once at most; blocks come to them.
     """
-    seconds = (rows.groupBy(key, "rated_at").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-               .withColumn("block", F.floor(F.col("rated_at") / BLOCK)))
-    blocks = rows.groupBy(key, F.floor(F.col("rated_at") / BLOCK).alias("block")).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"))
+    def before(column: str, *keys: str, order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(order)
+        return F.coalesce(F.sum(column).over(window.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    def before(name: str, *keys: str, order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    earlier_blocks = blocks.select(key, "block", before("n", key, order="block").alias("n_blocks"),
-                                   before("total", key, order="block").alias("total_blocks"))
-    within = seconds.select(key, "block", "rated_at", before("n", key, "block", order="rated_at").alias("n"),
-                            before("total", key, "block", order="rated_at").alias("total"))
-    return within.join(earlier_blocks, [key, "block"]).select(
-        key, "rated_at", (F.col("n") + F.col("n_blocks")).alias("n"), (F.col("total") + F.col("total_blocks")).alias("total"))
+    blocks = valid.groupBy(key, "block").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    earlier = blocks.select(key, "block", before("n", key, order="block").alias("n_blocks"),
+                            before("total", key, order="block").alias("total_blocks"))
+    within = rows.withColumn("one", F.lit(1)).withColumns({
+        "n": before("one", key, "block", order="rated_at"), "total": before("rating", key, "block", order="rated_at")})
+    n, total = F.col("n") + F.col("n_blocks"), F.col("total") + F.col("total_blocks")
+    return within.join(earlier, [key, "block"]).select(
+        *rows.columns, n.alias(f"{name}_ratings"), F.when(n > 0, total / n).alias(f"{name}_mean"))
 
 
 def point_in_time_features(ratings: DataFrame) -> DataFrame:
@@ -85,12 +82,8 @@ def point_in_time_features(ratings: DataFrame) -> DataFrame:
     Uses ratings from 1 to 5 with a time; equal rows count once.  Ratings of the same second do not see each
     other, and a mean over none is null.
     """
-    rows = (ratings.where(F.col("rating").between(1, 5) & F.col("rated_at").isNotNull())
-            .select("user_id", "movie_id", "rating", "rated_at").distinct())
-    found = rows
-    for key, name in (("movie_id", "film"), ("user_id", "user")):
-        known = _totals_before(rows, key).select(
-            key, "rated_at", F.col("n").alias(f"{name}_ratings"),
-            F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias(f"{name}_mean"))
-        found = found.join(known, [key, "rated_at"])
-    return found.select("user_id", "movie_id", "rating", "rated_at", "film_ratings", "film_mean", "user_ratings", "user_mean")
+    valid = (ratings.where(F.col("rating").between(1, 5) & F.col("rated_at").isNotNull())
+             .select("user_id", "movie_id", "rating", "rated_at", F.floor(F.col("rated_at") / BLOCK).alias("block"))
+             # Equal rows meet where the totals of their film are taken, so both need one shuffle.
+             .repartition("movie_id", "block").distinct())
+    return _with_known(_with_known(valid, valid, "movie_id", "film"), valid, "user_id", "user").drop("block")

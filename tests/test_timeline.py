@@ -48,7 +48,9 @@ def test_late_ratings_join_sessions_across_restarts(spark, scratch):
     assert found == [(1, 0, 20, 4, 3), (1, 31, 31, 1, 1), (2, 5, 5, 1, 1)]
 
 
-def test_features_see_only_what_came_before(spark):
+@pytest.mark.parametrize("block", [50, 10 ** 6])
+def test_features_see_only_what_came_before(spark, block, monkeypatch):
+    monkeypatch.setattr("sparktally.plans.timeline.BLOCK", block)
     rows = _random_ratings(200, 9000, 5)
     valid = {r for r in rows if r[2] in range(1, 6) and r[3] is not None}
 
@@ -60,6 +62,14 @@ def test_features_see_only_what_came_before(spark):
     assert found == {r: (*known(1, r[1], r[3]), *known(0, r[0], r[3])) for r in valid}
 
 
+def test_features_join_ratings_with_totals_of_blocks_only(spark, monkeypatch):
+    monkeypatch.setattr("sparktally.plans.timeline.BLOCK", 50)
+    features = point_in_time_features(spark.createDataFrame(_random_ratings(200, 9000, 5), SCHEMA))
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and all("block" in line and "rated_at" not in line for line in joins)
+
+
 def test_films_stand_by_the_ratings_current_at_the_end_of_a_month(spark):
     january, february, march = 1704067200, 1706745600, 1709251200
     history = [(1, 1, 5, None, february - 1), (1, 1, 1, february - 1, february), (1, 1, 3, february, None),
