@@ -153,6 +153,48 @@ def _pairs_within(nodes: DataFrame, threshold: float, id_type: str) -> DataFrame
     return nodes.select("members").mapInArrow(run, f"a {id_type}, b {id_type}")
 
 
+def _closest_pairs(tokens: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Pairs of rows that connect as many as possible by way of the most equal tokens, one fewer than rows at most."""
+    equal, nearest = np.full(len(tokens), -1), np.zeros(len(tokens), np.int64)
+    left, row, pairs = np.ones(len(tokens), bool), 0, []
+    for _ in range(len(tokens) - 1):
+        left[row] = False
+        same = (tokens == tokens[row]).sum(axis=1)
+        closer = same > equal
+        equal[closer], nearest[closer] = same[closer], row
+        row = int(np.where(left, equal, -1).argmax())
+        if equal[row] >= least:
+            pairs.append((int(nearest[row]), row))
+    return pairs
+
+
+def _pairs_along(open_nodes: DataFrame, sketches: DataFrame, threshold: float, id_type: str) -> DataFrame:
+    """Likely pairs ``(a, b)`` that connect the groups in large nodes, no more than the nodes have members.
+
+    Each node is dealt into small parts at random.  A document is in several nodes and meets others in each, so that
+    the pairs of all parts together connect a group.
+    """
+    least = _least_equal(threshold)
+    sizes = open_nodes.groupBy("node").agg(F.ceil(F.count("*") / NODE_DOCS).alias("parts"))
+    deals = F.explode(F.array(F.lit(0), F.lit(1))).alias("deal")
+    parts = (open_nodes.join(sizes, "node").select("node", "doc", "parts", deals)
+             .withColumn("part", F.pmod(F.xxhash64("node", "deal", "doc"), "parts"))
+             .join(sketches, "doc").groupBy("node", "deal", "part")
+             .agg(F.collect_list(F.struct("doc", "tokens")).alias("members")))
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for members in batch.column("members"):
+                docs = members.values.field("doc")
+                tokens = members.values.field("tokens").flatten().to_numpy(zero_copy_only=False).reshape(-1, TOKENS)
+                pairs = np.array(_closest_pairs(tokens, least), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([docs.take(pa.array(side)) for side in pairs.T], names=["a", "b"])
+
+    return _ordered(parts.select("members").mapInArrow(run, f"a {id_type}, b {id_type}"))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return (pairs.where("a != b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -284,7 +326,8 @@ def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, thresh
 
     Such a node is mostly one group of copies, which needs no comparison within itself.
     Documents that met a group in any node but are not in it are compared with all that met it, on
-    full sets and block by block.  Of a document's links to one group, one is returned.
+    full sets and block by block.  Of the links in two blocks, those are returned that connect
+    all groups which any of them connects.
     """
     percent = round(100 * threshold)
     labelled = written(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
@@ -312,14 +355,15 @@ def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, thresh
                 x, y = ([np.frombuffer(r["shingles"], np.uint64) for r in side] for side in sides)
                 both = _shared(x, y)
                 union = np.array([len(s) for s in x])[:, None] + [len(s) for s in y] - both
-                found = {}
+                found, joined = [], {r["component"]: r["component"] for side in sides for r in side}
                 for a, b in np.argwhere(100 * both >= percent * union).tolist():
                     one, other = sides[0][a], sides[1][b]
-                    if one["component"] != other["component"]:
-                        found[one["doc"], other["component"]] = other["doc"]
+                    old, new = joined[one["component"]], joined[other["component"]]
+                    if old != new:
+                        found.append((one["doc"], other["doc"]))
+                        joined = {component: new if group == old else group for component, group in joined.items()}
                 kind = batch.column("members").type.value_type.field("doc").type
-                yield pa.RecordBatch.from_arrays([pa.array([doc for doc, _ in found], kind),
-                                                  pa.array(list(found.values()), kind)],
+                yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], kind) for side in (0, 1)],
                                                  names=["a", "b"])
 
     return written(gathered(rows, "blocks", "members")
@@ -360,8 +404,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, recall: float = 0.
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _confirmed(nearest, sets, threshold)
     groups = written(connected_components(links), "groups")
+    large = not open_nodes.isEmpty()
+    if large:
+        open_nodes = written(open_nodes.distinct(), "open-nodes")
+        pairs = pairs.unionAll(_pairs_along(open_nodes, sketches, threshold, "long")).distinct()
     links = links.unionAll(_confirmed(_across(pairs, groups), sets, threshold))
-    if not open_nodes.isEmpty():
+    if large:
+        # The more of a group is connected by now, the fewer documents are compared with all of it.
+        groups = written(connected_components(links), "groups")
         links = links.unionAll(_links_across(open_nodes, groups, sets, threshold, "long"))
     groups = connected_components(links.unionAll(one_id)).withColumnRenamed("node", "doc")
     labelled = written(same.select("doc", "id").join(groups, "doc", "left")

@@ -352,3 +352,16 @@ def test_a_large_group_of_near_copies_is_not_multiplied(spark, monkeypatch):
 def test_digest_index_gets_more_buckets_with_more_texts():
     assert buckets_for(0) == buckets_for(64_000_000) == 64
     assert buckets_for(64_000_001) == 65 and buckets_for(40_000_000_000) == 40_000
+
+
+def test_links_between_groups_do_not_multiply(spark):
+    """Connecting a group of near copies takes no more links than it has texts."""
+    near = [" ".join([*_prose(7, 60).split(), f"end{i}"]) for i in range(120)]
+    shingle = near_duplicates.Shingler()
+    sets = spark.createDataFrame([(i, bytearray(shingle(text).tobytes())) for i, text in enumerate(near)],
+                                 "doc long, shingles binary")
+    members = sets.selectExpr("1L AS node", "doc")
+    alone = spark.createDataFrame([], "node long, component long")
+    links = near_duplicates._links_across(members, alone, sets, 0.75, "long")
+    assert links.count() == len(near) - 1
+    assert connected_components(links).where("component = 0").count() == len(near) - 1
