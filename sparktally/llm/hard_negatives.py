@@ -29,6 +29,8 @@ BLOCK = 4096
 QUERIES = 1024
 #: Most vectors in a leaf, and most children of a node.
 LEAF = 256
+#: Groups of queries that are sent to all trees at once.
+SENT = 16
 CHILDREN = 16
 #: Most vectors that stand for the cells from which blocks are cut.
 CELLS = 256
@@ -92,11 +94,16 @@ class CoverTree:
                 (both - np.maximum(away - radius, 0) ** 2) / 2 + slack)
 
     def search(self, query: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], wanted: np.ndarray,
-               windows: list[tuple[float, float]], count: int) -> list[list[tuple[float, int]]]:
-        """For each window of scores the ``count`` best wanted candidates, as ``(-score, id)``."""
+               windows: list[tuple[float, float]], count: int,
+               best: list[list[tuple[float, int]]] | None = None) -> list[list[tuple[float, int]]]:
+        """For each window of scores the ``count`` best wanted candidates, as ``(-score, id)``.
+
+        ``best`` is what other trees gave; only better candidates are looked for then.
+        """
         (lowest, highest), nodes = [side.tolist() for side in bounds], self._lists()
-        best: list[list[tuple[float, int]]] = [[] for _ in windows]
-        least, most = [low for low, _ in windows], max(high for _, high in windows)
+        best = list(best) if best else [[] for _ in windows]
+        least = [-found[-1][0] if found and len(found) == count else low for (low, _), found in zip(windows, best)]
+        most = max(high for _, high in windows)
         heap = [(-highest[0], 0)]
         while heap:
             bound, node = heapq.heappop(heap)
@@ -191,18 +198,19 @@ def _trees(packed: DataFrame, block: int) -> tuple[DataFrame, int]:
     return trees, cells.agg(F.sum("blocks")).first()[0] or 0
 
 
-def _search(queries: DataFrame, trees: DataFrame, blocks: int, same_label: bool, count: int) -> DataFrame:
+def _search(queries: DataFrame, trees: DataFrame, same_label: bool, count: int) -> DataFrame:
     """Search all trees for ``queries``, rows of ``(id, label, vector, windows)``.
 
     ``windows`` is an array of ``(key, low, high)``.  Returns ``(id, key, found, score)`` with the
-    ``count`` best of each tree for each window.
+    ``count`` best for each window from the trees of each task.  Queries go to the trees by broadcast, some
+    groups at a time, so that no copy of them per tree is ever stored.
     """
     parts = max(1, math.ceil(queries.count() / QUERIES))
-    asked = (queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
-             .agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("queries"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
+    asked = written(queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+                    .agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("queries")), "queries")
 
     def run(batches):
+        best, keys = {}, {}
         for batch in batches:
             for row in range(batch.num_rows):
                 def column(name, kind):
@@ -214,22 +222,29 @@ def _search(queries: DataFrame, trees: DataFrame, blocks: int, same_label: bool,
                 asked = batch.column("queries")[row].values
                 vectors = _matrix(asked.field("vector"))
                 lowest, highest = tree.bounds(vectors)
-                rows = []
                 for i, (own, label, windows) in enumerate(zip(*(asked.field(c).to_pylist()
                                                                 for c in ("id", "label", "windows")))):
                     wanted = (tree.labels == label) == same_label
                     wanted &= ids != own
-                    best = tree.search(vectors[i], (lowest[i], highest[i]), wanted,
-                                       [(w["low"], w["high"]) for w in windows], count)
-                    rows += [(own, window["key"], found, -score)
-                             for window, hits in zip(windows, best) for score, found in hits]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(side, kind) for side, kind in zip(zip(*rows) if rows else [()] * 4,
-                                                                (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
-                    names=["id", "key", "found", "score"])
+                    best[own] = tree.search(vectors[i], (lowest[i], highest[i]), wanted,
+                                            [(w["low"], w["high"]) for w in windows], count, best.get(own))
+                    keys[own] = [window["key"] for window in windows]
+        asked = list(best)
+        for start in range(0, len(asked), QUERIES):
+            rows = [(own, key, found, -score) for own in asked[start:start + QUERIES]
+                    for key, hits in zip(keys[own], best[own]) for score, found in hits]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(side, kind) for side, kind in zip(zip(*rows) if rows else [()] * 4,
+                                                            (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
+                names=["id", "key", "found", "score"])
 
-    return trees.join(asked, "block").drop("block", "part").mapInArrow(
-        run, "id long, key long, found long, score double")
+    found = None
+    for start in range(0, parts, SENT):
+        some = asked.where(F.col("part").between(start, start + SENT - 1))
+        more = trees.crossJoin(F.broadcast(some)).drop("block", "part").mapInArrow(
+            run, "id long, key long, found long, score double")
+        found = more if found is None else found.unionAll(more)
+    return found
 
 
 def _first(found: DataFrame, keys: list[str], count: int) -> DataFrame:
@@ -260,12 +275,12 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     else:
         every = F.array(F.struct(F.lit(0).cast("long").alias("key"), F.lit(-math.inf).alias("low"),
                                  F.lit(math.inf).alias("high")))
-        first = _search(queries.withColumn("windows", every), trees, blocks, True, positives)
+        first = _search(queries.withColumn("windows", every), trees, True, positives)
         first = written(_first(first, ["id"], positives), "positives")
         low, high = (F.col("score") * p / 100 for p in percent)
         windows = first.where("score >= 0").groupBy("id").agg(
             F.collect_list(F.struct(F.col("found").alias("key"), low.alias("low"), high.alias("high"))).alias("windows"))
-        second = _first(_search(queries.join(windows, "id"), trees, blocks, False, negatives), ["id", "key"], negatives)
+        second = _first(_search(queries.join(windows, "id"), trees, False, negatives), ["id", "key"], negatives)
     pairs = first.select("id", F.col("found").alias("key"), F.col("score").alias("positive_score"))
     return second.join(pairs, ["id", "key"]).select(
         F.col("id").alias("anchor_id"), F.col("key").alias("positive_id"), "rank",
