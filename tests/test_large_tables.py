@@ -27,3 +27,18 @@ def test_searches_send_no_query_once_per_tree(spark, capsys):
     found.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert found.select("id").distinct().count() == 30
+
+
+def test_recommendations_send_ratings_and_not_their_products(spark, capsys):
+    ratings = _ratings(spark)
+    similar = spark.createDataFrame([(f, 1, (f + 20) % 35, 30, 0.5) for f in range(15)],
+                                    "movie_id long, rank int, similar_id long, common long, similarity double")
+    found = recommend.recommend_films(ratings, 3, similar)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    usual = sorted(found.collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        assert sorted(recommend.recommend_films(ratings, 3, similar).collect()) == usual != []
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
