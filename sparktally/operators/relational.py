@@ -190,6 +190,21 @@ def first_rows(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
+#: Rows that a task gets on average at most where ``partitions_for`` sets the number of partitions.
+ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(df: DataFrame) -> list[int]:
+    """First argument of a repartitioning of ``df`` that keeps its tasks small, or nothing.
+
+    The session's number of shuffle partitions is fixed, so that tasks grow with the table; large
+    tables get more partitions.
+    """
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-df.count() // ROWS_PER_TASK)
+    return [wanted] if wanted > usual else []
+
+
 def with_global_position(df: DataFrame, order: Sequence[str], out: str = "position",
                          checkpoint: bool = True) -> DataFrame:
     """Number rows 1..n in a total order without a single-task window.
@@ -201,7 +216,7 @@ def with_global_position(df: DataFrame, order: Sequence[str], out: str = "positi
     session's checkpoint folder so both uses read the same materialized
     partitioning.
     """
-    sorted_df = (df.repartitionByRange(*[F.col(c) for c in order])
+    sorted_df = (df.repartitionByRange(*partitions_for(df), *[F.col(c) for c in order])
                    .sortWithinPartitions(*order)
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_local", F.monotonically_increasing_id()

@@ -42,3 +42,10 @@ def test_recommendations_send_ratings_and_not_their_products(spark, capsys):
         assert sorted(recommend.recommend_films(ratings, 3, similar).collect()) == usual != []
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_positions_of_a_large_table_are_made_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
+    numbered = relational.with_global_position(_ratings(spark), ["movie_id", "user_id"])
+    assert numbered.rdd.getNumPartitions() == 12
+    assert [r.position for r in numbered.orderBy("movie_id", "user_id").collect()] == list(range(1, 601))
