@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparktally.operators.relational import partitions_for
 from sparktally.plans.ratings import check_count
 
 #: Seconds without a rating after which a new session starts.
@@ -47,4 +48,6 @@ def merge_sessions(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """The sessions of a table of ratings; see ``merge_sessions``."""
-    return merge_sessions(session_pieces(ratings, gap), gap)
+    # All steps are by user, and a large table is dealt to more tasks before the first.
+    parts = partitions_for(ratings)
+    return merge_sessions(session_pieces(ratings.repartition(*parts, "user_id") if parts else ratings, gap), gap)

@@ -49,3 +49,11 @@ def test_positions_of_a_large_table_are_made_in_more_tasks(spark, monkeypatch):
     numbered = relational.with_global_position(_ratings(spark), ["movie_id", "user_id"])
     assert numbered.rdd.getNumPartitions() == 12
     assert [r.position for r in numbered.orderBy("movie_id", "user_id").collect()] == list(range(1, 601))
+
+
+def test_sessions_of_a_large_table_are_made_in_more_tasks(spark, monkeypatch):
+    usual = sorted(sessions.rating_sessions(_ratings(spark)).collect())
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
+    found = sessions.rating_sessions(_ratings(spark))
+    assert found.rdd.getNumPartitions() == 12
+    assert sorted(found.collect()) == usual and len(usual) == 200
