@@ -57,3 +57,13 @@ def test_sessions_of_a_large_table_are_made_in_more_tasks(spark, monkeypatch):
     found = sessions.rating_sessions(_ratings(spark))
     assert found.rdd.getNumPartitions() == 12
     assert sorted(found.collect()) == usual and len(usual) == 200
+
+
+def test_factors_of_a_large_table_are_learned_in_more_blocks(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    blocks, usual = [], ALS.setNumBlocks
+    monkeypatch.setattr(ALS, "setNumBlocks", lambda als, n: blocks.append(n) or usual(als, n))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    assert models.rating_factor_model(_ratings(spark), max_iter=1).count() > 50
+    assert blocks == [15]
