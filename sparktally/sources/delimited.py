@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 RATINGS_FILE_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 USERS_FILE_SCHEMA = "user_id bigint, gender string, age int, occupation int, zip string"
@@ -25,6 +25,13 @@ def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def _plain_line(struct: StructType, sep: str) -> str | None:
+    """A pattern of lines that are surely readable, or None if a type has no simple one."""
+    kinds = {LongType: "(?:-?[0-9]{1,18})?", IntegerType: "(?:-?[0-9]{1,9})?", StringType: f"[^{re.escape(sep[0])}]*"}
+    fields = [kinds.get(type(field.dataType)) for field in struct.fields]
+    return None if None in fields else rf"\A{re.escape(sep).join(fields)}\r?\z"
+
+
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str,
                    sep: str = "::", encoding: str = "UTF-8") -> DataFrame:
     """Read a headerless, unquoted, ``sep``-separated file into typed columns."""
@@ -53,7 +60,10 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
         unreadable = unreadable | ((raw_field != "") & value.isNull())
         typed.append(value.alias(field.name))
 
-    check = (F.when(F.size(parts) != width,
+    # The filter repeats the split for every field, so one match decides about most lines.
+    plain = _plain_line(struct, sep)
+    check = (F.when(F.col("value").rlike(plain) if plain else F.lit(False), F.lit(True))
+             .when(F.size(parts) != width,
                     F.raise_error(F.concat(F.lit(f"expected {width} fields, got "),
                                            F.size(parts).cast("string"),
                                            F.lit(": "), F.col("value"))))

@@ -67,3 +67,14 @@ def test_factors_of_a_large_table_are_learned_in_more_blocks(spark, monkeypatch)
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
     assert models.rating_factor_model(_ratings(spark), max_iter=1).count() > 50
     assert blocks == [15]
+
+
+def test_plain_lines_are_known_by_one_match(spark, scratch):
+    lines = ["1::2::3::4", "-1::::5::\r", "7::8::2147483647::9"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/lines")
+    schema = delimited._as_struct(delimited.RATINGS_FILE_SCHEMA)
+    plain = spark.createDataFrame([(line,) for line in lines], "value string").where(
+        f"value RLIKE r'{delimited._plain_line(schema, '::')}'")
+    assert [r.value for r in plain.collect()] == lines[:2]
+    assert delimited.read_delimited(spark, f"{scratch}/lines", schema).collect() == [
+        (1, 2, 3, 4), (-1, None, 5, None), (7, 8, 2147483647, 9)]
