@@ -5,12 +5,15 @@ shared among the words never seen after it, in proportion to their probability a
 without its first word, and so on down to single words, so that the probabilities after every
 context add up to one.
 
-The model is a set of tables, one row per n-gram and one per context, and texts are scored by joins
-with them.  Rows are spread by whole n-grams, so that a frequent context is shared by many tasks.
+``train_katz_model`` stores the model as tables, one row per n-gram and one per context, and other texts
+are scored by joins with them.  Rows are spread by whole n-grams, so that a frequent context is shared by
+many tasks.  ``katz_scores`` learns from a table and scores the same table without storing n-grams, which
+take several times the room of the texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -222,17 +225,338 @@ def score_coded_texts(texts: DataFrame, model: KatzModel) -> DataFrame:
                                     F.sum("score").alias("score"))
 
 
+#: Bytes of text for each part of the tokens.
+PART_BYTES = 8_000_000
+#: Bytes of text that a task deals out to the parts at once.
+BATCH_BYTES = 16_000_000
+#: Bytes of text that show which words are common, and how many of these get a short number.
+PROBED_BYTES = 20_000_000
+COMMON_WORDS = 65_000
+#: Sums of logarithms travel as multiples of this, so that their order does not matter.
+STEP = 2.0 ** -30
+
+
+def _packed(*columns: np.ndarray) -> tuple:
+    """Whole numbers, compressed with their bytes of equal weight side by side."""
+    raw = b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+    return [(c.dtype.str, len(c)) for c in columns], len(raw), pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(packed: tuple) -> list[np.ndarray]:
+    kinds, size, data = packed
+    raw, at, columns = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint8), 0, []
+    for kind, length in kinds:
+        width = np.dtype(kind).itemsize
+        columns.append(np.ascontiguousarray(raw[at:at + length * width].reshape(width, length).T)
+                       .view(kind).reshape(length))
+        at += length * width
+    return columns
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Rising numbers as differences, which are small."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _place(key: int) -> int:
+    return key
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before * np.uint64(0x9E3779B97F4A7C15) ^ word
+
+
+@dataclass
+class _Layout:
+    """How tokens are dealt out; it has no influence on what is counted.
+
+    ``common`` has hashes of common words, the most common first.  The first ``frequent`` of them each precede
+    more tokens than a part should hold.
+    """
+
+    order: int
+    parts: int
+    common: np.ndarray
+    frequent: int
+
+
+def _layout(rows: DataFrame, size: int, order: int, parts: int) -> _Layout:
+    """Find common words in a sample of the texts."""
+    def count(texts):
+        seen = Counter()
+        for _, _, text in texts:
+            seen.update(bytes(text).lower().split())
+            seen[b""] += 1
+        yield from [(None, seen.total()), *seen.items()]
+
+    probed = rows if size <= PROBED_BYTES else rows.sample(PROBED_BYTES / size, seed=1)
+    counts = dict(probed.rdd.mapPartitions(count).reduceByKey(int.__add__).top(COMMON_WORDS, lambda pair: pair[1]))
+    total = counts.pop(None, 0)
+    words = sorted(counts, key=counts.get, reverse=True)
+    return _Layout(order, parts, np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64),
+                   sum(counts[w] * parts > total for w in words))
+
+
+def _deal(rows, index: int, layout: _Layout):
+    """Tokens with the words before them, each to the part of the word just before it.
+
+    A part so has all that follows a context.  Tokens after a frequent word are dealt by the word before that.
+    """
+    order, parts, common = layout.order, layout.parts, len(layout.common)
+    hashes, start = _WordHashes(), [END] * (order - 1)
+    by_hash = np.argsort(layout.common)
+    sorted_common = layout.common[by_hash]
+
+    def dealt(number, docs, texts):
+        source = index << 24 | number
+        lengths = np.array([len(t) - order + 1 for t in texts])
+        yield source % parts, ("docs", source, [(*d, n) for d, n in zip(docs, lengths.tolist())])
+        doc = np.repeat(np.arange(len(docs), dtype=np.uint32), lengths)
+        at = np.arange(len(doc)) + (doc.astype(np.int64) + 1) * (order - 1)
+        known, ids = np.unique(np.concatenate(texts), return_inverse=True)
+        # Common words have the same number everywhere, other words one in this batch.
+        numbers = common + np.arange(len(known))
+        _, here, there = np.intersect1d(known, sorted_common, assume_unique=True, return_indices=True)
+        numbers[here] = by_hash[there]
+        last = ids[at - min(1, order - 1)]
+        part = known[last]
+        often = numbers[last] < layout.frequent
+        part[often] = _pair_keys(part[often], known[ids[at[often] - 2]] if order > 2 else at[often].astype(np.uint64))
+        part = (part % np.uint64(parts)).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        ends = np.cumsum(np.bincount(part, minlength=parts))
+        learned = np.array([held_out is False for _, held_out in docs])
+        ids = numbers[ids]
+        for to, (begin, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            if begin < end:
+                chosen = by_part[begin:end]
+                words = np.concatenate([ids[at[chosen] - back] for back in range(order)])
+                rare = words >= common
+                own, words[rare] = np.unique(words[rare], return_inverse=True)
+                words[rare] += common
+                yield to, ("tokens", source, _packed(
+                    _steps(known[own - common]), *np.split(words.astype(np.uint32), order), _steps(doc[chosen]),
+                    learned[doc[chosen]].view(np.uint8)))
+
+    number, docs, texts, size = 0, [], [], 0
+    for doc_id, held_out, text in rows:
+        docs.append((doc_id, held_out))
+        texts.append(np.array([*start, *map(hashes.__getitem__, bytes(text).lower().split()), END], np.uint64))
+        size += len(text)
+        if size >= BATCH_BYTES:
+            yield from dealt(number, docs, texts)
+            number, docs, texts, size = number + 1, [], [], 0
+    if docs:
+        yield from dealt(number, docs, texts)
+
+
+class _Part:
+    """The tokens of one part, with numbers for their words."""
+
+    def __init__(self, records, layout: _Layout):
+        order, common = layout.order, len(layout.common)
+        self.order, self.frequent = order, layout.frequent
+        self.docs, self.sources, totals, blocks = [], [], {}, []
+        for _, (kind, source, data) in records:
+            if kind == "docs":
+                self.docs.append((source, data))
+            elif kind == "totals":
+                totals[source] = _unpacked(data)[0]
+            else:
+                rare, *ids, doc, learned = _unpacked(data)
+                self.sources.append((source, np.cumsum(doc, dtype=np.int64)))
+                blocks.append((np.cumsum(rare, dtype=np.uint64), ids, learned))
+        self.empty = not blocks
+        if self.empty:
+            return
+        rare, number = np.unique(np.concatenate([b[0] for b in blocks]), return_inverse=True)
+        self.words = words = np.concatenate([layout.common, rare])
+        number = np.concatenate([np.arange(common), common + number])
+        starts = np.cumsum([0, *[len(b[0]) for b in blocks]])
+        self.columns = [np.concatenate([number[np.where(b[1][back] < common, 0, at) + b[1][back]]
+                                        for at, b in zip(starts, blocks)]) for back in range(order)]
+        self.learned, self.size = np.concatenate([b[2] for b in blocks]), len(words)
+        occurs = np.bincount(self.columns[0], minlength=self.size) > 0
+        self.word, self.gram = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[self.columns[0]]
+        self.counts = np.bincount(self.gram, self.learned).astype(np.int64)
+        keys = words[self.word]
+        # Pairs that begin with a frequent word are counted in many parts, as single words are.
+        self.shared = np.zeros(0, np.int64)
+        shared_counts = np.zeros(0, np.int64)
+        if order > 1 and self.frequent:
+            after = self.columns[1] < self.frequent
+            pairs = self.gram[after] * self.size + self.columns[1][after]
+            self.shared, pair = np.unique(pairs, return_inverse=True)
+            shared_counts = np.bincount(pair, self.learned[after], len(self.shared)).astype(np.int64)
+            keys = np.concatenate([keys, _pair_keys(words[self.shared % self.size],
+                                                    words[self.word[self.shared // self.size]])])
+        by_key = np.argsort(keys)
+        self.keys, self.key_counts = keys[by_key], np.concatenate([self.counts, shared_counts])[by_key]
+        if totals:
+            found = np.empty(len(keys), np.int64)
+            found[by_key] = np.concatenate([totals[at] for at in sorted(totals)])
+            # One of the parts that share a count has its lowest bit set and stands for all.
+            self.counts, self.counted = found[:len(self.word)] >> 1, (found[:len(self.word)] & 1).astype(bool)
+            self.shared_counts, self.shared_counted = found[len(self.word):] >> 1, found[len(self.word):] & 1
+
+    def longer(self):
+        """``(count, counted, context, shorter)`` for the n-grams of two words, three, and so on.
+
+        ``shorter`` is the n-gram without its first word.  The last ``gram`` has the n-gram of every token.
+        """
+        context = self.columns[min(1, self.order - 1)]
+        for n in range(2, self.order + 1):
+            if n > 2:
+                context = np.unique(context * self.size + self.columns[n - 1], return_inverse=True)[1]
+            keys, gram = np.unique(self.gram * self.size + self.columns[n - 1], return_inverse=True)
+            count = np.bincount(gram, self.learned).astype(np.int64)
+            token = np.empty(len(keys), np.int64)
+            token[gram] = np.arange(len(gram))
+            counted = np.ones(len(keys), bool)
+            if n == 2 and len(self.shared):
+                at = np.searchsorted(keys, self.shared)
+                count[at], counted[at] = self.shared_counts, self.shared_counted
+            shorter, self.gram = self.gram[token], gram
+            yield count, counted, context[token], shorter
+
+
+def _ask(records, index: int, layout: _Layout):
+    """Words and shared pairs of a part, each to the task that adds up its count."""
+    part = _Part(records, layout)
+    if not part.empty:
+        parts = layout.parts
+        to = (part.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        ends = np.searchsorted(to, np.arange(parts, dtype=np.uint64), side="right")
+        for at, (begin, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            if begin < end:
+                yield at, (index, _packed(_steps(part.keys[begin:end]), part.key_counts[begin:end]))
+
+
+def _add_up(records, index: int):
+    """Total counts for the parts that asked, in the order in which they asked."""
+    asked = [(part, *_unpacked(data)) for _, (part, data) in records]
+    if asked:
+        _, key = np.unique(np.concatenate([np.cumsum(keys, dtype=np.uint64) for _, keys, _ in asked]),
+                           return_inverse=True)
+        total = np.bincount(key, np.concatenate([counts for *_, counts in asked])).astype(np.int64)
+        one = np.empty(len(total), np.int64)
+        one[key] = np.arange(len(key))
+        answer = total[key] << 1
+        answer[one] |= 1
+        for (part, keys, _), found in zip(asked, np.split(answer, np.cumsum([len(a[1]) for a in asked])[:-1])):
+            yield part, ("totals", index, _packed(found))
+
+
+def _by_count(counts: np.ndarray) -> np.ndarray:
+    """How many types occur once to six times, how many in all, and their total."""
+    few = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+    return np.array([*few, np.count_nonzero(counts), counts.sum()])
+
+
+def _part_stats(records, layout: _Layout):
+    """Counts by order, and for each frequent word those of the pairs and of the words that follow it."""
+    part = _Part(records, layout)
+    if part.empty:
+        return
+    yield 1, _by_count(part.counts[part.counted])
+    for n, (count, counted, context, shorter) in enumerate(part.longer(), 2):
+        yield n, _by_count(count[counted])
+        if n == 2 and len(part.shared):
+            for word in np.unique(part.shared % part.size):
+                own = counted & (context == word) & (count > 0)
+                followers = part.counts[shorter[own]]
+                yield ("after", int(part.words[word])), np.concatenate(
+                    [_by_count(count[own]), _by_count(followers)])
+
+
+def _part_scores(records, layout: _Layout, stats: dict):
+    """For each batch of texts the sums over the tokens of this part."""
+    part = _Part(records, layout)
+    for source, docs in part.docs:
+        yield source, ("docs", docs)
+    if part.empty:
+        return
+    single, (*_, distinct, total) = WordProbabilities(stats[1]), stats[1]
+    word, count = part.gram, part.counts
+    base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+    prob = single(count)
+    known = count > 0
+    for n, (count, _, context, shorter) in enumerate(part.longer(), 2):
+        factors, lower = discounts(stats[n]), prob[shorter]
+        factor = np.where(count <= DISCOUNTED, factors[np.minimum(count, DISCOUNTED)], 1.0)
+        seen, freed = np.bincount(context, count), np.bincount(context, (1 - factor) * count)
+        mass = np.bincount(context, lower * (count > 0))
+        if n == 2:
+            for at in range(min(part.frequent, len(seen))):
+                if (after := stats.get(("after", int(part.words[at])))) is not None:
+                    pairs, words = np.split(after, 2)
+                    few = np.arange(1, DISCOUNTED + 1)
+                    seen[at] = pairs[-1]
+                    freed[at] = ((1 - factors[1:]) * few * pairs[:DISCOUNTED]).sum()
+                    mass[at] = (words[-1] - ((1 - single.factors[1:]) * few * words[:DISCOUNTED]).sum()) / single.total
+        # A context whose n-grams are all frequent counts as followed once by something new.
+        extra = np.where(freed > 0, 0, 1)
+        size = seen + extra
+        backoff = np.where(seen > 0, (freed + extra) / size / np.maximum(1e-9, 1 - mass), 1.0)
+        prob = np.where(count > 0, factor * count / size[context], backoff[context] * lower)
+    sums = [np.rint(np.log10(prob) / STEP).astype(np.int64)[part.gram],
+            np.rint(base / STEP).astype(np.int64)[word], known.astype(np.int64)[word]]
+    begin = 0
+    for source, doc in part.sources:
+        first = np.flatnonzero(np.diff(doc, prepend=-1))
+        yield source, ("sums", _packed(_steps(doc[first]), *[
+            np.add.reduceat(s[begin:begin + len(doc)], first) for s in sums]))
+        begin += len(doc)
+
+
+def _finish(records, total: int):
+    docs, sums = {}, {}
+    for source, (kind, data) in records:
+        if kind == "docs":
+            docs[source] = data
+        else:
+            sums.setdefault(source, []).append(data)
+    for source, rows in docs.items():
+        added = np.zeros((3, len(rows)), np.int64)
+        for data in sums.pop(source, []):
+            doc, *values = _unpacked(data)
+            # A text occurs once in the sums of a part.
+            added[:, np.cumsum(doc)] += values
+        for (doc_id, held_out, n_tokens), score, base, known in zip(rows, *added.tolist()):
+            yield doc_id, held_out, n_tokens, known, total, base * STEP, score * STEP
+
+
 def katz_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 3) -> DataFrame:
+                order: int = 3, part_bytes: int = PART_BYTES) -> DataFrame:
     """Score every text of ``docs`` by a model of those that are not ``held_out``.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``: the
     number of tokens, how many of them training texts hold, the tokens of all training texts, and
     the text's log10 probability by single words with half a count added and by the model.  A null text
     counts as empty.
+
+    The model is that of ``train_katz_model``, but is not stored.  Tokens are shuffled once, to one part for about
+    ``part_bytes`` of text, where all n-grams with the same context meet.  There they are counted and scored.
     """
-    texts = coded_texts(docs, held_out, id_col, text_col)
-    model = train_katz_model(texts.where("not held_out"), order)
-    return texts.drop("words").join(score_coded_texts(texts, model), "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"),
+                       F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // part_bytes + 1
+    layout = spark.sparkContext.broadcast(_layout(rows, size, order, parts))
+    tokens = rows.rdd.mapPartitionsWithIndex(lambda i, texts: _deal(texts, i, layout.value)).partitionBy(parts, _place)
+    asked = tokens.mapPartitionsWithIndex(lambda i, part: _ask(part, i, layout.value))
+    totals = (asked.partitionBy(parts, _place).mapPartitionsWithIndex(lambda i, keys: _add_up(keys, i))
+              .partitionBy(parts, _place))
+    # Both are dealt alike, so nothing moves when they meet.
+    counted = tokens.union(totals)
+    none = dict.fromkeys(range(1, order + 1), np.zeros(DISCOUNTED + 3, np.int64))
+    stats = none | dict(counted.mapPartitions(lambda part: _part_stats(part, layout.value))
+                        .reduceByKey(np.add, 1).collect())
+    total = int(stats[1][-1])
+    scores = (counted.mapPartitions(lambda part: _part_scores(part, layout.value, stats))
+              .partitionBy(parts, _place).mapPartitions(lambda sums: _finish(sums, total)))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return written(spark.createDataFrame(
+        scores, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                "base_score double, score double", verifySchema=False), "katz-scores")

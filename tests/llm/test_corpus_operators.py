@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from sparktally.llm import (byte_bpe, jobs, katz_model, language_id, mixing, nea
 from sparktally.llm.components import connected_components
 from sparktally.llm.digest_index import DigestIndex, buckets_for
 from sparktally.llm.tables import written
-from sparktally.session import scratch_path
+from sparktally.session import checkpoint_root, scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "doc_id long, text string, lang string, source string, size int, score string"
@@ -249,6 +250,32 @@ def test_katz_backs_off_through_every_order(spark, order):
             for at in range(order - 1, len(tokens))))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_scores_do_not_depend_on_the_parts(spark, order):
+    pick = random.Random(9)
+    # Some words are too frequent for one part.
+    texts = [" ".join(pick.choices(WORDS, [2 ** -i for i in range(len(WORDS))], k=60)) for _ in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (80, None), (81, "unheard")], "doc_id long, text string")
+    whole, split = ({r["doc_id"]: r for r in katz_model.katz_scores(
+        docs, F.col("doc_id") % 4 == 1, order=order, part_bytes=size).collect()} for size in (10 ** 9, 3000))
+    assert len(split) == 82 and split[80]["n_tokens"] == 1 and split[81]["n_known"] == 1
+    for i, row in whole.items():
+        assert split[i]["n_known"] == row["n_known"] and split[i]["train_tokens"] == row["train_tokens"]
+        assert split[i]["base_score"] == pytest.approx(row["base_score"], abs=1e-6)
+        assert split[i]["score"] == pytest.approx(row["score"], abs=1e-6)
+
+
+def test_katz_scores_store_no_tables_of_ngrams(spark):
+    pick = random.Random(10)
+    texts = [" ".join(str(pick.randrange(5000)) for _ in range(500)) for _ in range(100)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    katz_model.katz_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                           F.col("doc_id") % 5 == 1).collect()
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 def test_katz_model_scores_other_texts(spark):
     code = lambda texts: katz_model.coded_texts(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(False))
