@@ -52,7 +52,11 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
     unreadable = F.lit(False)
     typed = []
     for i, field in enumerate(struct.fields):
-        raw_field = F.get(parts, i)
+        # Later filters and sums repeat this expression, so it looks for the separator without a pattern.
+        raw_field = F.split_part(F.col("value"), F.lit(sep), F.lit(i + 1))
+        if i == width - 1:
+            raw_field = (F.when(raw_field.endswith("\r"), F.left(raw_field, F.length(raw_field) - 1))
+                         .otherwise(raw_field))
         if isinstance(field.dataType, StringType):
             typed.append(F.when(raw_field != "", raw_field).alias(field.name))
             continue

@@ -117,3 +117,15 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     assert '" leading",1.5,,-1.5' in text and '"q""q"' in text and '"",4.0' in text
     back = read_csv(spark, path, schema)
     assert sorted(map(repr, (tuple(r) for r in back.collect()))) == sorted(map(repr, AWKWARD))
+
+
+def test_delimited_fields_are_cut_without_patterns(spark, scratch, capsys):
+    # Lines made up for the test, with carriage returns and single colons.
+    path = os.path.join(scratch, "films.dat")
+    with open(path, "wb") as file:
+        file.write(b"1::A::B\r\n2::::x\r\r\n3::C::\n4::a:b::\r\n")
+    films = read_delimited(spark, path, "movie_id bigint, title string, genres string")
+    assert sorted(map(tuple, films.collect())) == [(1, "A", "B"), (2, None, "x\r"), (3, "C", None), (4, "a:b", None)]
+    films.explain()
+    project = [line for line in capsys.readouterr().out.split("\n") if "Project [" in line]
+    assert project and not any("split(" in line or "regexp" in line for line in project)
